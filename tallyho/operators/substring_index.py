@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from tallyho.operators.joins import broadcast_if_small
 
 
-def _substrings(text: Column, m: Column) -> Column:
-    """Distinct substrings of ``text`` with ``m`` code points (one empty string for m = 0)."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), n - m + 1)
-    cut = F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, m)))
-    return (
-        F.when(m == 0, F.array(F.lit("")))
-        .when(n >= m, cut)
-        .otherwise(F.array().cast("array<string>"))
-    )
+def _substrings(text: Column, m: int) -> Column:
+    """Distinct substrings of ``text`` with ``m`` code points (one empty string for m = 0).
+
+    One regular-expression pass per length: each match consumes one code point
+    and a look-ahead captures the ``m`` code points starting there, so the cost
+    is linear in the text for a given length. (Positional ``substring`` on UTF-8
+    text rescans from the start and would make long lines quadratic.)
+    """
+    if m == 0:
+        return F.array(F.lit(""))
+    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{m}}}))."), 1)
+    return F.array_distinct(windows)
 
 
 def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str = "needle") -> DataFrame:
@@ -43,7 +45,7 @@ def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_co
     )
     lengths = sorted(r[0] for r in keyed.select("_m").distinct().collect()) or [0]
     text = F.col(text_col)
-    cuts = F.array(*[F.struct(F.lit(m).alias("_m"), _substrings(text, F.lit(m)).alias("_subs")) for m in lengths])
+    cuts = F.array(*[F.struct(F.lit(m).alias("_m"), _substrings(text, m).alias("_subs")) for m in lengths])
     exploded = (
         texts.where(text.isNotNull())
         .select("*", F.inline(cuts))

@@ -390,3 +390,10 @@ def approx_distinct_locations_query(spark: SparkSession, tables_dir: str) -> Dat
 
 def incident_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incident_quality_report(_lines(spark, tables_dir))
+
+
+NEARBY_ASSAULT_ALERTS_SQL = f"""WITH {FIELDS_SQL}
+SELECT line, min(received_at) AS received_at FROM rec
+WHERE offense_key = 'aggravated assault'
+  AND sqrt(power(0.3048 * (x - 1354326.897), 2) + power(0.3048 * (y - 411447.7828), 2)) <= 350
+GROUP BY line"""

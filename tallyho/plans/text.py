@@ -379,6 +379,34 @@ FROM text_lines GROUP BY doc_id
 """
 
 
+# --- estimates ------------------------------------------------------------------
+
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct whitespace tokens (n_distinct_est).
+
+    HyperLogLog++ with relative standard deviation ``rsd``: each task keeps a
+    fixed-size register array and the arrays merge, so memory does not grow
+    with the vocabulary.
+    """
+    tokens = _explode(lines, whitespace_tokens("line"), "word")
+    return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct_est"))
+
+
+def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 100_000) -> DataFrame:
+    """Estimated ``k`` most frequent whitespace tokens (word, n_est) in one pass.
+
+    ``approx_top_k`` keeps a frequent-items sketch of at most
+    ``max_items_tracked`` counters per task; sketches merge across tasks. The
+    error of each estimate is a small multiple of N / ``max_items_tracked``
+    (N the number of tokens), far below 0.1 % of N at the default size.
+    """
+    tokens = _explode(lines, whitespace_tokens("line"), "word")
+    top = tokens.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("n_est")
+    )
+
+
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,3 +479,11 @@ def repeated_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_line_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_line_quality_report(_lines(spark, tables_dir))
+
+
+def approx_distinct_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_words(_lines(spark, tables_dir))
+
+
+def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_top_words(_lines(spark, tables_dir))

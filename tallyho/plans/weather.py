@@ -404,3 +404,12 @@ def temperature_anomaly_flags_query(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_yearly_temperature_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_yearly_temperature_quantiles(_lines(spark, tables_dir))
+
+
+YEARLY_EXTREMES_SQL = f"""WITH {READINGS_SQL}
+SELECT year, max(temperature) AS max_temperature, min(temperature) AS min_temperature
+FROM valid GROUP BY year"""
+
+STATION_DAILY_EXTREMES_SQL = f"""WITH {READINGS_SQL}
+SELECT usaf, wban, date, max(temperature) AS max_temperature, min(temperature) AS min_temperature
+FROM valid GROUP BY usaf, wban, date"""
