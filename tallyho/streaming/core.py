@@ -15,12 +15,17 @@ from pyspark.sql.utils import AnalysisException
 def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Appended Parquet files of a table as a stream, oldest files first.
 
-    The file source needs a folder or a glob; a single Parquet file is read
-    through a glob naming only itself.
+    Files are found in the folder and all its subfolders, so each arrival may
+    land as a folder of its own. The file source needs a folder or a glob; a
+    single Parquet file is read through a glob naming only itself.
     """
-    schema = spark.read.parquet(table_path).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(table_path).schema
     path = table_path + "*" if os.path.isfile(table_path) else table_path
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(schema)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
