@@ -44,16 +44,24 @@ def symbols(line: Column | str) -> Column:
     return F.split(_col(line), "")
 
 
-def letters(line: Column | str) -> Column:
-    """Array of the BMP letters of a line, each lower-cased on its own.
+def bmp_letters(line: Column | str) -> Column:
+    """Array of the letters of a line that lie in the BMP, as they are written."""
+    return F.regexp_extract_all(_col(line), F.lit(BMP_LETTER_RE), 0)
+
+
+def lower_letter(letter: Column | str) -> Column:
+    """One letter lower-cased alone, keeping the first code point of the result.
 
-    Lower-casing one character at a time and keeping the first code point of
-    the result gives the simple one-to-one case mapping: ``İ`` becomes ``i``
-    (not ``i`` plus a combining dot) and a lone ``Σ`` becomes ``σ``, never the
+    This gives the simple one-to-one case mapping: ``İ`` becomes ``i`` (not
+    ``i`` plus a combining dot) and a lone ``Σ`` becomes ``σ``, never the
     final form.
     """
-    found = F.regexp_extract_all(_col(line), F.lit(BMP_LETTER_RE), 0)
-    return F.transform(found, lambda c: F.substring(F.lower(c), 1, 1))
+    return F.substring(F.lower(_col(letter)), 1, 1)
+
+
+def letters(line: Column | str) -> Column:
+    """Array of the BMP letters of a line, each lower-cased on its own."""
+    return F.transform(bmp_letters(line), lower_letter)
 
 
 def space_pieces(line: Column | str) -> Column:

@@ -3,11 +3,13 @@ cells so that no step pairs every point with every centre."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.incidents import METRES_PER_FOOT, distance_m
-from tallyho.operators.joins import broadcast_if_small
+from tallyho.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # Relative slack on cell ranges, so rounding never loses a point on a boundary.
 _SLACK = 1e-9
@@ -49,7 +51,36 @@ def radius_pairs(points: DataFrame, centres: DataFrame, cell_ft: float = 1000.0)
     )
 
 
-def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float = 2000.0) -> DataFrame:
+# Largest number of centres compared with every point inside one projection.
+INLINE_CENTRES_MAX = 64
+
+
+def nearest_centre_inline(points: DataFrame, centres: DataFrame,
+                          max_centres: int = INLINE_CENTRES_MAX) -> DataFrame | None:
+    """``points`` with the nearest centre as centre_id and distance_m, or None
+    when there are more than ``max_centres`` centres.
+
+    With a bounded set of centres (at most ``max_centres + 1`` rows are read to
+    check), every point is compared with each centre inside one generated
+    projection: no join, no shuffle, and repeated points cost no grouping.
+    Ties go to the smallest centre_id.
+    """
+    found = centres.select("centre_id", "cx", "cy").limit(max_centres + 1).collect()
+    if len(found) > max_centres or not found:
+        return None
+    options = [
+        F.struct(distance_m(F.col("x"), F.col("y"), F.lit(c.cx), F.lit(c.cy)).alias("d"),
+                 F.lit(c.centre_id).cast("long").alias("c"))
+        for c in found
+    ]
+    best = F.least(*options) if len(options) > 1 else options[0]
+    return points.withColumn("_best", best).select(
+        "*", F.col("_best.c").alias("centre_id"), F.col("_best.d").alias("distance_m")
+    ).drop("_best")
+
+
+def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float | None = None,
+                   broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """For each distinct (x, y) point, the nearest centre by ``distance_m``; ties
     go to the smallest centre_id.
 
@@ -58,28 +89,33 @@ def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float = 2000.
     cell. A best candidate at most ``r`` cells' width away is final, since every
     centre outside the block is farther. Unresolved points go to the next
     round with ``r`` doubled; each round's remainder is checkpointed to keep the
-    lineage short. Result: x, y, centre_id, distance_m.
+    lineage short. By default the cell is the data's extent divided by the
+    square root of the number of centres, so a typical point finds its nearest
+    centre in the first round or two. Result: x, y, centre_id, distance_m.
     """
     from tallyho.session import checkpoint_root
 
-    checkpoint_root(points.sparkSession)
+    spark = points.sparkSession
+    checkpoint_root(spark)
     pts = points.select("x", "y").distinct()
-    pts = pts.withColumn("gx", grid_cell(F.col("x"), cell_ft)).withColumn("gy", grid_cell(F.col("y"), cell_ft))
-    cen = centres.select(
-        "centre_id", "cx", "cy",
-        grid_cell(F.col("cx"), cell_ft).alias("cgx"), grid_cell(F.col("cy"), cell_ft).alias("cgy"),
-    )
-    span = (
-        pts.select(F.col("gx").alias("a"), F.col("gy").alias("b"))
-        .unionByName(cen.select(F.col("cgx").alias("a"), F.col("cgy").alias("b")))
-        .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"))
+    cen = centres.select("centre_id", "cx", "cy")
+    stats = (
+        pts.select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(0).alias("c"))
+        .unionByName(cen.select(F.col("cx").alias("a"), F.col("cy").alias("b"), F.lit(1).alias("c")))
+        .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.sum("c"), F.count(F.lit(1)))
         .first()
     )
-    if span[0] is None or cen.limit(1).count() == 0:
-        return points.sparkSession.createDataFrame([], "x double, y double, centre_id long, distance_m double")
-    r_max = max(span[1] - span[0], span[3] - span[2], 1)
+    n_centres = stats[4] or 0
+    if n_centres == 0 or stats[5] == n_centres:
+        return spark.createDataFrame([], "x double, y double, centre_id long, distance_m double")
+    extent = max(stats[1] - stats[0], stats[3] - stats[2], 1.0)
+    if cell_ft is None:
+        cell_ft = extent / max(1.0, math.sqrt(n_centres))
+    r_max = int(math.ceil(extent / cell_ft)) + 1
+    pts = pts.withColumn("gx", grid_cell(F.col("x"), cell_ft)).withColumn("gy", grid_cell(F.col("y"), cell_ft))
+    cen = cen.withColumn("cgx", grid_cell(F.col("cx"), cell_ft)).withColumn("cgy", grid_cell(F.col("cy"), cell_ft))
     resolved = []
-    pending = pts.checkpoint()
+    pending = pts
     r = 1
     while True:
         offsets = F.sequence(F.lit(-r), F.lit(r))
@@ -89,25 +125,29 @@ def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float = 2000.
                     F.explode(offsets).alias("dy"))
             .select("centre_id", "cx", "cy", "gx", (F.col("cgy") + F.col("dy")).alias("gy"))
         )
-        cand = pending.join(broadcast_if_small(block), ["gx", "gy"])
+        if n_centres * (2 * r + 1) ** 2 <= broadcast_rows:
+            block = F.broadcast(block)
+        cand = pending.join(block, ["gx", "gy"])
         d = distance_m(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
-        best = cand.groupBy("x", "y").agg(F.min(F.struct(d.alias("d"), F.col("centre_id").alias("c"))).alias("b"))
-        best = best.select("x", "y", F.col("b.c").alias("centre_id"), F.col("b.d").alias("distance_m"))
-        final = r >= r_max
-        limit_m = r * cell_ft * METRES_PER_FOOT * (1 - _SLACK)
-        done = best if final else best.where(F.col("distance_m") <= limit_m)
-        done = done.checkpoint()
-        resolved.append(done)
-        if final:
+        best = cand.groupBy("x", "y", "gx", "gy").agg(
+            F.min(F.struct(d.alias("d"), F.col("centre_id").alias("c"))).alias("b")
+        )
+        best = best.select("x", "y", "gx", "gy", F.col("b.c").alias("centre_id"), F.col("b.d").alias("distance_m"))
+        if r >= r_max:
+            resolved.append(best)
             break
-        pending = pending.join(done.select("x", "y"), ["x", "y"], "left_anti").checkpoint()
+        limit_m = r * cell_ft * METRES_PER_FOOT * (1 - _SLACK)
+        best = best.checkpoint()
+        resolved.append(best.where(F.col("distance_m") <= limit_m))
+        pending = pending.join(best.where(F.col("distance_m") <= limit_m).select("x", "y"), ["x", "y"], "left_anti")
+        pending = pending.checkpoint()
         if pending.limit(1).count() == 0:
             break
         r = min(r * 2, r_max)
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select("x", "y", "centre_id", "distance_m")
 
 
 def grid_points_within(points: DataFrame, link_ft: float) -> DataFrame:

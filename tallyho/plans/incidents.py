@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyho.functions import incidents as I
 from tallyho.functions.kml import location_placemark, planar_placemark
 from tallyho.operators.dedup import first_arrival
-from tallyho.operators.spatial import nearest_centre, radius_pairs
+from tallyho.operators.spatial import nearest_centre, nearest_centre_inline, radius_pairs
 from tallyho.sources.tables import read_table
 
 DEFAULT_OFFENSES = ("aggravated assault", "robbery")
@@ -201,10 +201,13 @@ GROUP BY 1, 2"""
 
 def nearest_site(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Every record with its nearest site, radius ignored (line, site_id, distance_m)."""
-    recs = I.records(lines, "line")
+    recs = I.records(lines, "line").select("line", "x", "y")
     centres = sites.select(F.col("site_id").alias("centre_id"), F.col("x").alias("cx"), F.col("y").alias("cy"))
-    nearest = nearest_centre(recs.select("x", "y"), centres)
-    return recs.join(nearest, ["x", "y"]).select("line", F.col("centre_id").alias("site_id"), "distance_m")
+    inline = nearest_centre_inline(recs, centres)
+    if inline is None:
+        nearest = nearest_centre(recs.select("x", "y"), centres)
+        inline = recs.join(nearest, ["x", "y"])
+    return inline.select("line", F.col("centre_id").alias("site_id"), "distance_m")
 
 
 NEAREST_SITE_SQL = f"""WITH {FIELDS_SQL},
@@ -321,7 +324,7 @@ def approx_distinct_locations(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "incident_lines")
+    return read_table(spark, tables_dir, "incident_lines", spread_rows=True)
 
 
 def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,12 +79,12 @@ FROM search_terms t
 
 
 def multi_token_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multi_token_search(read_table(spark, tables_dir, "text_lines"), read_table(spark, tables_dir, "search_terms"))
+    return multi_token_search(read_table(spark, tables_dir, "text_lines", spread_rows=True), read_table(spark, tables_dir, "search_terms"))
 
 
 def multi_line_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multi_line_search(read_table(spark, tables_dir, "text_lines"), read_table(spark, tables_dir, "search_terms"))
+    return multi_line_search(read_table(spark, tables_dir, "text_lines", spread_rows=True), read_table(spark, tables_dir, "search_terms"))
 
 
 def search_match_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_match_counts(read_table(spark, tables_dir, "text_lines"), read_table(spark, tables_dir, "search_terms"))
+    return search_match_counts(read_table(spark, tables_dir, "text_lines", spread_rows=True), read_table(spark, tables_dir, "search_terms"))

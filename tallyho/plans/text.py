@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyho.functions.text import (
     ASCII_LETTER_RE,
     ascii_words,
+    bmp_letters,
     contains_ignore_case,
-    letters,
+    lower_letter,
     space_pieces,
     symbols,
     whitespace_tokens,
@@ -60,10 +61,20 @@ GROUP BY word
 """
 
 
+def count_letters(lines: DataFrame, *keys: str) -> DataFrame:
+    """Occurrences of each BMP letter lower-cased alone, per ``keys`` (keys..., letter, n).
+
+    Letters are counted as written first, which the map-side partial aggregate
+    collapses to the few distinct characters; only those are lower-cased and
+    counted again.
+    """
+    raw = _count(_explode(lines, bmp_letters("line"), "raw", *keys), *keys, "raw")
+    return raw.groupBy(*keys, lower_letter("raw").alias("letter")).agg(F.sum("n").alias("n"))
+
+
 def letter_frequency(lines: DataFrame) -> DataFrame:
     """Occurrences of each BMP letter lower-cased alone, most frequent first (letter, n)."""
-    counts = _count(_explode(lines, letters("line"), "letter"), "letter")
-    return counts.orderBy(F.desc("n"), F.asc("letter"))
+    return count_letters(lines).orderBy(F.desc("n"), F.asc("letter"))
 
 
 LETTER_FREQUENCY_SQL = r"""
@@ -171,28 +182,29 @@ _LINE, _WORD, _WORD_TOTAL, _SYMBOL, _SYMBOL_TOTAL = 0, 1, 2, 3, 4
 def _profile(lines: DataFrame, *group: str) -> DataFrame:
     """Profile figures in one scan and one shuffle.
 
-    Each line yields tagged items: itself, its distinct words, its word total,
-    its distinct symbols and its symbol total. Counting by (group, kind, value)
-    collapses repeats map-side; a second, small aggregation turns the counts
-    into the six figures.
+    Each line yields tagged items: itself, its word total, its symbol total,
+    its distinct words and its distinct symbols. Counting by (group, kind,
+    value) collapses repeats map-side; a second, small aggregation turns the
+    counts into the six figures. Items are built with ``inline`` and
+    ``explode`` only, so the whole scan stays in generated code.
     """
     line = F.col("line")
     words = ascii_words(line)
+    one = F.array(F.lit(""))
+
+    def item(kind: int, values: Column, weight: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), values.alias("vals"), weight.cast("long").alias("w"))
 
-    def item(kind: int, value: Column, weight: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), weight.cast("long").alias("w"))
-
-    items = F.concat(
-        F.array(
-            item(_LINE, F.lit(""), F.lit(1)),
-            item(_WORD_TOTAL, F.lit(""), F.size(words)),
-            item(_SYMBOL_TOTAL, F.lit(""), F.greatest(F.length(line), F.lit(1))),
-        ),
-        F.transform(F.array_distinct(words), lambda w: item(_WORD, w, F.lit(1))),
-        F.transform(F.array_distinct(symbols(line)), lambda s: item(_SYMBOL, s, F.lit(1))),
+    items = F.array(
+        item(_LINE, one, F.lit(1)),
+        item(_WORD_TOTAL, one, F.size(words)),
+        item(_SYMBOL_TOTAL, one, F.greatest(F.length(line), F.lit(1))),
+        item(_WORD, F.array_distinct(words), F.lit(1)),
+        item(_SYMBOL, F.array_distinct(symbols(line)), F.lit(1)),
     )
     per_value = (
         lines.select(*group, F.inline(items))
+        .select(*group, "kind", F.explode("vals").alias("value"), "w")
         .groupBy(*group, "kind", "value")
         .agg(F.sum("w").alias("w"))
     )
@@ -311,10 +323,7 @@ def letter_frequency_by_lang(lines: DataFrame, docs: DataFrame) -> DataFrame:
     Letters are first counted per file, so the join with the catalogue sees one
     row per (file, letter) rather than one per occurrence.
     """
-    per_doc = _count(
-        distinct_lines(lines).select("doc_id", F.explode(letters("line")).alias("letter")),
-        "doc_id", "letter",
-    )
+    per_doc = count_letters(distinct_lines(lines), "doc_id")
     catalogue = broadcast_if_small(docs.select("doc_id", "lang"))
     joined = per_doc.join(catalogue, "doc_id", "left")
     return joined.groupBy("lang", "letter").agg(F.sum("n").alias("n"))
@@ -410,7 +419,7 @@ def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 10
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return read_table(spark, tables_dir, "text_lines", spread_rows=True)
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -335,7 +335,7 @@ WHERE {WELL_FORMED_SQL} AND regexp_full_match(substr(line, 16, 12), '[0-9]{{12}}
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_lines")
+    return read_table(spark, tables_dir, "weather_lines", spread_rows=True)
 
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:

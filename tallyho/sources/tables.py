@@ -16,9 +16,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder, e.g. ``text_lines`` or ``weather_lines``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when the input has fewer files than the session
+    runs tasks at once.
+
+    A small table written as one file and row group is read by one task, which
+    would then do all the per-line parsing alone. Large inputs come as many
+    files and are returned unchanged, so no extra shuffle is paid at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """One table of the folder, e.g. ``text_lines`` or ``weather_lines``.
+
+    ``spread_rows`` applies :func:`spread`, for the raw line tables whose
+    per-row parsing is the main cost.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

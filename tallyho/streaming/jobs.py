@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.functions import incidents as I
 from tallyho.functions import weather as W
-from tallyho.functions.text import letters, whitespace_tokens
+from tallyho.functions.text import bmp_letters, lower_letter, whitespace_tokens
 from tallyho.operators.substring_index import match_needles
 from tallyho.session import new_state_dir
 from tallyho.sources.tables import table_path
@@ -76,8 +76,8 @@ def start_letter_frequency(spark: SparkSession, source: str, root: str, once: bo
     lines = read_stream(spark, source)
     counts = (
         lines.where(F.col("line").isNotNull())
-        .select(F.explode(letters("line")).alias("letter"))
-        .groupBy("letter").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.explode(bmp_letters("line")).alias("raw"))
+        .groupBy(lower_letter("raw").alias("letter")).agg(F.count(F.lit(1)).alias("n"))
     )
     return [_aggregate(counts, StreamPaths(root), once)]
 
