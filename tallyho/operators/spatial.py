@@ -170,3 +170,74 @@ def grid_points_within(points: DataFrame, link_ft: float) -> DataFrame:
     dx = F.col("x") - F.col("x2")
     dy = F.col("y") - F.col("y2")
     return pairs.where(F.sqrt(dx * dx + dy * dy) <= link_ft).select("x", "y", "x2", "y2")
+
+
+# Points are put on a grid whose cells are a little over half the link distance
+# wide: all points of a cell are then linked, and a linked pair is at most two
+# cells apart in each direction.
+_CELL_WIDEN = 1e-4
+# Cell numbers stay within ±2^30, so a cell packs into one long and the rounding
+# of x / cell stays far below the widening above.
+_MAX_CELL = 2 ** 30
+# Neighbour offsets looked at from each cell, half the 5 x 5 block, so each
+# pair of cells is tested once.
+_FORWARD = [(dx, dy) for dx in range(0, 3) for dy in range(-2, 3) if dx > 0 or dy > 0]
+
+
+def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
+    """Single-linkage clusters: connected components of the points at most
+    ``link_ft`` apart.
+
+    ``points`` has x and y in feet; repeated points count once. A grid cell of
+    side ``link_ft / 2`` (slightly widened) holds only points linked to each
+    other, so a cell is one node of the graph and no pairs within a cell are
+    ever formed. Each point meets the points of the 12 cells ahead of it in
+    the 5 x 5 block around it, giving the links between cells; the cells'
+    components come from :func:`tallyho.operators.components.connected_components`.
+    Points whose coordinates are not finite or lie beyond the grid's range
+    (over 2^30 cells from the origin) are clusters of their own.
+
+    Result: x, y, cluster_x and cluster_y (the smallest point of the cluster by
+    x, then y) and n_points, the cluster's number of points.
+    """
+    from tallyho.operators.components import connected_components
+
+    pts = points.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
+    if link_ft <= 0:
+        return pts.select("x", "y", F.col("x").alias("cluster_x"), F.col("y").alias("cluster_y"),
+                          F.lit(1).cast("long").alias("n_points"))
+    cell = link_ft / 2 * (1 + _CELL_WIDEN)
+    gx, gy = F.col("x") / F.lit(cell), F.col("y") / F.lit(cell)
+    on_grid = (F.abs(gx) < _MAX_CELL) & (F.abs(gy) < _MAX_CELL)
+    located = pts.withColumn("_on", F.coalesce(on_grid, F.lit(False)))
+    gridded = located.where("_on").select(
+        "x", "y", F.floor(gx).cast("long").alias("gx"), F.floor(gy).cast("long").alias("gy")
+    )
+    gridded = gridded.withColumn("node", (F.col("gx") + _MAX_CELL) * (2 * _MAX_CELL) + (F.col("gy") + _MAX_CELL))
+    ahead = F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy"))
+                      for dx, dy in _FORWARD])
+    probes = gridded.select(
+        F.col("x").alias("px"), F.col("y").alias("py"), F.col("node").alias("src"), F.inline(ahead)
+    )
+    dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
+    links = (
+        probes.join(gridded, ["gx", "gy"])
+        .where(F.sqrt(dx * dx + dy * dy) <= F.lit(float(link_ft)))
+        .select("src", F.col("node").alias("dst"))
+        .distinct()
+    )
+    labels = connected_components(links)
+    labelled = gridded.join(labels, "node", "left").select(
+        "x", "y", F.coalesce("component", "node").alias("component")
+    )
+    clusters = labelled.groupBy("component").agg(
+        F.min(F.struct("x", "y")).alias("_low"), F.count(F.lit(1)).alias("n_points")
+    )
+    on_grid_rows = labelled.join(clusters, "component").select(
+        "x", "y", F.col("_low.x").alias("cluster_x"), F.col("_low.y").alias("cluster_y"), "n_points"
+    )
+    off_grid_rows = located.where(~F.col("_on")).select(
+        "x", "y", F.col("x").alias("cluster_x"), F.col("y").alias("cluster_y"),
+        F.lit(1).cast("long").alias("n_points"),
+    )
+    return on_grid_rows.unionByName(off_grid_rows)

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tallyho.functions import incidents as I
 from tallyho.functions.kml import location_placemark, planar_placemark
 from tallyho.operators.dedup import first_arrival
-from tallyho.operators.spatial import nearest_centre, nearest_centre_inline, radius_pairs
+from tallyho.operators.spatial import nearest_centre, nearest_centre_inline, proximity_clusters, radius_pairs
 from tallyho.sources.tables import read_table
 
 DEFAULT_OFFENSES = ("aggravated assault", "robbery")
 DEFAULT_LABEL = "aggravated assaults within 350 m"
 DEFAULT_GRID_FT = 1000.0
+# Link distance of the proximity clusters, in feet.
+DEFAULT_LINK_FT = 100.0
 
 # DuckDB SQL for the reference queries: the fields of every line, and the records.
 FIELDS_SQL = r"""
@@ -321,6 +323,16 @@ def approx_distinct_locations(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def incident_proximity_clusters(lines: DataFrame, link_ft: float = DEFAULT_LINK_FT) -> DataFrame:
+    """Distinct record locations grouped into single-linkage clusters: points at
+    most ``link_ft`` feet apart belong together, transitively.
+
+    Columns: x, y, cluster_x, cluster_y (the cluster's smallest point by x, then
+    y) and n_points.
+    """
+    return proximity_clusters(I.records(lines), link_ft)
+
+
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,3 +412,7 @@ SELECT line, min(received_at) AS received_at FROM rec
 WHERE offense_key = 'aggravated assault'
   AND sqrt(power(0.3048 * (x - 1354326.897), 2) + power(0.3048 * (y - 411447.7828), 2)) <= 350
 GROUP BY line"""
+
+
+def incident_proximity_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incident_proximity_clusters(_lines(spark, tables_dir))
