@@ -7,14 +7,16 @@ gathered into one row, so a node with millions of neighbours costs no more
 than its share of the shuffle (its join rows meet one row of the other side,
 which adaptive execution splits when skewed). The graph becomes a forest of
 stars, each centred on the smallest node of its component, in O(log² n)
-rounds. Each round's edges are written as a table under the shared checkpoint
+rounds when nodes are ordered at random; nodes are therefore compared by
+(xxhash64 of the node, node), which breaks runs of consecutive ids such as
+cells along a street and stays exact when two hashes collide. Each round's edges are written as a table under the shared checkpoint
 folder and read back, so lineage stays short, every round is computed once,
 and a lost executor costs at most the round in progress.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rounds after which the computation stops with an error instead of a partial answer.
@@ -68,12 +70,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
+def _keyed(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("h"), F.col(node).alias("n")).alias(node)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Component label of every node that has an edge (node, component).
 
-    ``edges`` has columns src and dst of one orderable type (long ids work
-    best); the direction of an edge does not matter. The label is the smallest
-    node of the component. Nodes without edges are not in the result.
+    ``edges`` has columns src and dst of one type; the direction of an edge
+    does not matter. The label is one node of the component, the same for all
+    of its nodes. Nodes without edges are not in the result.
     """
     from tallyho.session import new_state_dir
 
@@ -85,7 +91,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    current = saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), 0)
+    plain = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    current = plain.select(_keyed("src"), _keyed("dst"))
     for i in range(1, max_rounds + 1):
         current = saved(_small_star(_large_star(current)), i)
         if _is_star_forest(current):
@@ -93,7 +100,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     children = current.select(
-        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("component")
+        F.greatest("src", "dst")["n"].alias("node"), F.least("src", "dst")["n"].alias("component")
     )
     centres = children.select(F.col("component").alias("node"), F.col("component")).distinct()
     return children.unionByName(centres).distinct()

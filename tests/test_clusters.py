@@ -83,10 +83,13 @@ def test_components_of_a_random_graph(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     nodes = {n for a, b in edges if a != b for n in (a, b)}
-    expected = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    expected = {frozenset(m for m in nodes if find(m) == find(n)) for n in nodes}
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.node: r.component for r in connected_components(df).collect()}
-    assert got == expected
+    got = {}
+    for r in connected_components(df).collect():
+        got.setdefault(r.component, set()).add(r.node)
+    assert {frozenset(v) for v in got.values()} == expected
+    assert all(label in members for label, members in got.items())
 
 
 def test_incident_clusters_match_union_find(spark):
