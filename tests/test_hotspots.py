@@ -45,4 +45,6 @@ def test_hand_built_blobs(spark):
     got = hotspots.hotspot_kmeans(lines, k=3).collect()
     by_rank = [(r.centre_x, r.centre_y, r.n_incidents, r.n_locations) for r in got]
     assert by_rank[0] == pytest.approx((1.2, 1.2, 5, 4))
-    assert sorted(by_rank[1:]) == pytest.approx([(1001.0, 1000.0, 2, 2), (5000.0, 0.0, 1, 1)])
+    rest = sorted(by_rank[1:])
+    assert rest[0] == pytest.approx((1001.0, 1000.0, 2, 2))
+    assert rest[1] == pytest.approx((5000.0, 0.0, 1, 1))
