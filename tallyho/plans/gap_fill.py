@@ -21,6 +21,10 @@ buckets (a station holding a third of all records is no hot key), and the
 number of candidates per record is set by the station's reading rate within
 three spans, not by the size of the data. The station catalogue adds the
 station's name and country.
+
+The raw lines are scanned and de-duplicated once: the parsed records, a few
+narrow columns with a record id, are written as a table under the shared
+checkpoint folder, and every branch of the plan reads that table.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import weather as W
 from tallyho.operators.joins import broadcast_if_small
+from tallyho.session import new_state_dir
 from tallyho.sources.tables import read_table
 
 DEFAULT_SPAN_HOURS = 6
@@ -49,22 +54,31 @@ def station_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def saved_records(lines: DataFrame) -> DataFrame:
+    """:func:`station_records` without the line, with a record id ``rid``,
+    written once under the checkpoint folder and read back."""
+    spark = lines.sparkSession
+    path = f"{new_state_dir(spark, 'temperature_gap_fill')}/records"
+    station_records(lines).drop("line").withColumn("rid", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fill_gaps(lines: DataFrame, stations: DataFrame, span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
     """The filled series: usaf, wban, station_name, ctry, obs_time, quality,
     observed_c (valid temperature in °C, else null), filled_c and method."""
     span = int(span_hours * 3600)
-    recs = station_records(lines)
+    recs = saved_records(lines)
     valid = recs.where("valid")
     instants = valid.groupBy(*STATION, "t").agg(F.avg("temperature").alias("temp_v")).select(
         *STATION, F.col("t").alias("t_v"), "temp_v", F.floor(F.col("t") / span).alias("b")
     )
     gaps = recs.where(~F.col("valid"))
     probes = gaps.select(
-        "line", *STATION, "t", F.explode(F.sequence(F.floor(F.col("t") / span) - 1,
+        "rid", *STATION, "t", F.explode(F.sequence(F.floor(F.col("t") / span) - 1,
                                                       F.floor(F.col("t") / span) + 1)).alias("b")
     )
     near = probes.join(instants, [*STATION, "b"]).where(F.abs(F.col("t_v") - F.col("t")) <= span)
-    sides = near.groupBy("line").agg(
+    sides = near.groupBy("rid").agg(
         F.max(F.when(F.col("t_v") <= F.col("t"), F.struct("t_v", "temp_v"))).alias("before"),
         F.min(F.when(F.col("t_v") >= F.col("t"), F.struct("t_v", "temp_v"))).alias("after"),
     )
@@ -78,7 +92,7 @@ def fill_gaps(lines: DataFrame, stations: DataFrame, span_hours: float = DEFAULT
     month_hour = valid.groupBy(*STATION, "month", "hour").agg(F.avg("temperature").alias("mh_mean"))
     month = valid.groupBy(*STATION, "month").agg(F.avg("temperature").alias("m_mean"))
     filled_gaps = (
-        gaps.join(sides, "line", "left")
+        gaps.join(sides, "rid", "left")
         .join(month_hour, [*STATION, "month", "hour"], "left")
         .join(month, [*STATION, "month"], "left")
         .select(
