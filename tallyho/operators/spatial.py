@@ -195,12 +195,14 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     the 5 x 5 block around it, giving the links between cells; the cells'
     components come from :func:`tallyho.operators.components.connected_components`.
     Points whose coordinates are not finite or lie beyond the grid's range
-    (over 2^30 cells from the origin) are clusters of their own.
+    (over 2^30 cells from the origin) are clusters of their own. The distinct
+    points with their cells are staged once, as every later step reads them.
 
     Result: x, y, cluster_x and cluster_y (the smallest point of the cluster by
     x, then y) and n_points, the cluster's number of points.
     """
     from tallyho.operators.components import connected_components
+    from tallyho.session import stage
 
     pts = points.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
     if link_ft <= 0:
@@ -209,11 +211,14 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     cell = link_ft / 2 * (1 + _CELL_WIDEN)
     gx, gy = F.col("x") / F.lit(cell), F.col("y") / F.lit(cell)
     on_grid = (F.abs(gx) < _MAX_CELL) & (F.abs(gy) < _MAX_CELL)
-    located = pts.withColumn("_on", F.coalesce(on_grid, F.lit(False)))
-    gridded = located.where("_on").select(
-        "x", "y", F.floor(gx).cast("long").alias("gx"), F.floor(gy).cast("long").alias("gy")
+    on = F.coalesce(on_grid, F.lit(False))
+    located = stage(
+        pts.select("x", "y", on.alias("_on"), F.when(on, F.floor(gx).cast("long")).alias("gx"),
+                   F.when(on, F.floor(gy).cast("long")).alias("gy"))
+        .withColumn("node", (F.col("gx") + _MAX_CELL) * (2 * _MAX_CELL) + (F.col("gy") + _MAX_CELL)),
+        "proximity_clusters",
     )
-    gridded = gridded.withColumn("node", (F.col("gx") + _MAX_CELL) * (2 * _MAX_CELL) + (F.col("gy") + _MAX_CELL))
+    gridded = located.where("_on").select("x", "y", "gx", "gy", "node")
     ahead = F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy"))
                       for dx, dy in _FORWARD])
     probes = gridded.select(

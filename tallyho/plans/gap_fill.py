@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import weather as W
 from tallyho.operators.joins import broadcast_if_small
-from tallyho.session import new_state_dir
+from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
 DEFAULT_SPAN_HOURS = 6
@@ -57,10 +57,8 @@ def station_records(lines: DataFrame) -> DataFrame:
 def saved_records(lines: DataFrame) -> DataFrame:
     """:func:`station_records` without the line, with a record id ``rid``,
     written once under the checkpoint folder and read back."""
-    spark = lines.sparkSession
-    path = f"{new_state_dir(spark, 'temperature_gap_fill')}/records"
-    station_records(lines).drop("line").withColumn("rid", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    records = station_records(lines).drop("line").withColumn("rid", F.monotonically_increasing_id())
+    return stage(records, "temperature_gap_fill")
 
 
 def fill_gaps(lines: DataFrame, stations: DataFrame, span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:

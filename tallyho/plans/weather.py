@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyho.functions import weather as W
 from tallyho.operators.dedup import first_arrival
 from tallyho.operators.joins import broadcast_if_small
+from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
 # The same well-formedness and validity rules in DuckDB SQL, for the reference queries.
@@ -113,14 +114,16 @@ def reading_quality_summary(lines: DataFrame) -> DataFrame:
     grouped = tagged.groupBy("year", "quality").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("missing").cast("long").alias("n_missing")
     )
-    # The malformed lines form the group with a null year; it is reported even when empty.
-    malformed = grouped.where(F.col("year").isNull()).agg(
-        F.lit(None).cast("string").alias("year"),
-        F.lit(None).cast("string").alias("quality"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
-        F.lit(0).cast("long").alias("n_missing"),
+    # The malformed lines form the group with a null year, reported even when
+    # empty: a zero row for it is added to the per-group counts (a handful of
+    # rows after the first aggregation) and summed in, so the lines are read once.
+    empty = lines.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("year"), F.lit(None).cast("string").alias("quality"),
+        F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_missing"),
+    )
+    return grouped.unionByName(empty).groupBy("year", "quality").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("n_missing").cast("long").alias("n_missing")
     )
-    return grouped.where(F.col("year").isNotNull()).unionByName(malformed)
 
 
 READING_QUALITY_SUMMARY_SQL = f"""WITH {READINGS_SQL}
@@ -264,8 +267,13 @@ SELECT year, temperature AS max_temperature, usaf, wban, date, time FROM (
 
 def temperature_anomaly_flags(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Distinct valid records more than ``threshold`` population standard deviations
-    from their station's mean for that calendar month (all years together)."""
-    records = W.valid_readings(lines.select("line").distinct(), "line")
+    from their station's mean for that calendar month (all years together).
+
+    The distinct valid records are staged once, then feed both the statistics
+    and the join that scores each record against them.
+    """
+    records = stage(W.valid_readings(lines.select("line").distinct(), "line")
+                    .select("line", "usaf", "wban", "month", "temperature"), "temperature_anomaly_flags")
     stats = records.groupBy("usaf", "wban", "month").agg(
         F.avg("temperature").alias("mean"), F.stddev_pop("temperature").alias("sd")
     )

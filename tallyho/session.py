@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a stateful job."""
     return os.path.join(checkpoint_root(spark), "tallyho", name, uuid.uuid4().hex)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Several branches of one plan can then share a single computation (Spark
+    does not reuse a scan whose branches received different pushed filters),
+    the lineage is cut, and a lost executor never recomputes what was written.
+    """
+    spark = df.sparkSession
+    path = f"{new_state_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
