@@ -150,28 +150,6 @@ def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float | None
     return out.select("x", "y", "centre_id", "distance_m")
 
 
-def grid_points_within(points: DataFrame, link_ft: float) -> DataFrame:
-    """Pairs of distinct points at most ``link_ft`` apart, each pair once (a < b).
-
-    Points are placed in cells of side ``link_ft``; a point is compared only with
-    points of its own cell and of the neighbouring cells ahead of it, so pairs
-    farther than a cell apart are never formed.
-    """
-    pts = points.select("x", "y").distinct()
-    pts = pts.withColumn("gx", grid_cell(F.col("x"), link_ft)).withColumn("gy", grid_cell(F.col("y"), link_ft))
-    ahead = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = pts.select(
-        F.col("x").alias("x2"), F.col("y").alias("y2"), F.inline(ahead), "gx", "gy"
-    ).select("x2", "y2", (F.col("gx") + F.col("dx")).alias("gx"), (F.col("gy") + F.col("dy")).alias("gy"))
-    pairs = pts.join(probes, ["gx", "gy"]).where(
-        (F.struct("x", "y") < F.struct("x2", "y2"))
-    )
-    dx = F.col("x") - F.col("x2")
-    dy = F.col("y") - F.col("y2")
-    return pairs.where(F.sqrt(dx * dx + dy * dy) <= link_ft).select("x", "y", "x2", "y2")
-
-
 # Points are put on a grid whose cells are a little over half the link distance
 # wide: all points of a cell are then linked, and a linked pair is at most two
 # cells apart in each direction.
