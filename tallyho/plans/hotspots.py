@@ -24,6 +24,9 @@ DEFAULT_MAX_ITER = 100
 # Centres moving less than this many feet in an iteration count as converged.
 DEFAULT_TOL_FT = 0.5
 
+RESULT_SCHEMA = ("rank int, centre_x double, centre_y double, n_incidents long, n_locations long, "
+                 "mean_distance_ft double")
+
 
 def weighted_locations(lines: DataFrame) -> DataFrame:
     """Distinct finite (x, y) record locations with their record count as weight."""
@@ -39,13 +42,16 @@ def hotspot_kmeans(lines: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEE
     Columns: rank (1 = most records), centre_x, centre_y, n_incidents (records
     nearest to the centre), n_locations (distinct locations nearest to it) and
     mean_distance_ft (record-weighted mean distance of its records from it).
-    Fewer rows come back when there are fewer distinct locations than ``k``.
+    Fewer rows come back when there are fewer distinct locations than ``k``,
+    none when there is no record.
     """
     points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(weighted_locations(lines))
     points = points.cache()
+    spark = lines.sparkSession
+    if points.limit(1).count() == 0:
+        return spark.createDataFrame([], RESULT_SCHEMA)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol_ft, weightCol="weight",
                    featuresCol="features", predictionCol="cluster").fit(points)
-    spark = lines.sparkSession
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, centre_x double, centre_y double",

@@ -89,6 +89,8 @@ def fit(grams: DataFrame, labels: DataFrame, alpha: float = ALPHA):
         F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha * vocab))).alias("floor"),
         F.log(F.col("docs") / F.lit(n_docs)).alias("prior"),
     ).collect()
+    if not consts:
+        raise ValueError("no labelled file with a non-empty line to learn languages from")
     model = per_gram.select("gram", "lang", F.log((F.col("c") + F.lit(alpha)) / F.lit(alpha)).alias("delta"))
     return model, consts, vocab_grams
 

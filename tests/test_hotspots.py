@@ -48,3 +48,20 @@ def test_hand_built_blobs(spark):
     rest = sorted(by_rank[1:])
     assert rest[0] == pytest.approx((1001.0, 1000.0, 2, 2))
     assert rest[1] == pytest.approx((5000.0, 0.0, 1, 1))
+
+
+def test_no_records_give_no_centres(spark):
+    lines = spark.createDataFrame([("x\ty\ta\tb\tc\td\te\tf\tg",)], "line string")
+    got = hotspots.hotspot_kmeans(lines, k=3)
+    assert got.collect() == []
+    assert got.columns == ["rank", "centre_x", "centre_y", "n_incidents", "n_locations", "mean_distance_ft"]
+
+
+def test_fewer_locations_than_centres(spark):
+    # Made-up export lines at two places, one of them twice.
+    def line(x, y):
+        return "\t".join([str(x), str(y), "2020-01-01T00:00:00", "addr", "THEFT", "z", "c", "37", "-122"])
+
+    lines = spark.createDataFrame([(line(0, 0),), (line(0, 0),), (line(10, 0),)], "line string")
+    got = [(r.rank, r.centre_x, r.centre_y, r.n_incidents) for r in hotspots.hotspot_kmeans(lines, k=5).collect()]
+    assert got == [(1, 0.0, 0.0, 2), (2, 10.0, 0.0, 1)]

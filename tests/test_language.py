@@ -1,6 +1,7 @@
 """Language classifier: held-out accuracy on the labelled files and coverage of
 every unlabelled file that has a line, including odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyho.plans import language
@@ -45,3 +46,10 @@ def test_hand_built_corpus(spark):
     assert set(got) == {3, 4, 6}
     assert got[3] == "en" and got[6] == "fr"
     assert got[4] in {"en", "fr"}
+
+
+def test_no_labelled_file_is_an_error(spark):
+    docs = spark.createDataFrame([(1, None)], "doc_id bigint, lang string")
+    lines = spark.createDataFrame([(1, 1, "made-up text for the test")], "doc_id bigint, line_no bigint, line string")
+    with pytest.raises(ValueError):
+        language.classify_languages(docs, lines)
