@@ -27,7 +27,7 @@ DEFAULT_GRID_FT = 1000.0
 # Link distance of the proximity clusters, in feet.
 DEFAULT_LINK_FT = 100.0
 
-# DuckDB SQL for the reference queries: the fields of every line, and the records.
+# DuckDB SQL for the statements the tests compare with: the fields of every line, and the records.
 FIELDS_SQL = r"""
 f AS (SELECT file, line, received_at, string_split(line, chr(9)) AS fs FROM incident_lines),
 g AS (SELECT *, len(fs) AS nf,

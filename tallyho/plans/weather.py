@@ -17,7 +17,7 @@ from tallyho.operators.joins import broadcast_if_small
 from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
-# The same well-formedness and validity rules in DuckDB SQL, for the reference queries.
+# The same well-formedness and validity rules in DuckDB SQL, for the SQL statements the tests compare with.
 WELL_FORMED_SQL = "length(line) >= 93 AND regexp_full_match(substr(line, 88, 5), '\\+[0-9]{4}|-[0-9]{4}|[0-9]{5}')"
 READINGS_SQL = f"""
 readings AS (
