@@ -9,8 +9,8 @@ and the piece: the same input always gives the same ids, also when a lost task
 runs again. Whatever the cut, the ids decode to exactly the text.
 
 Pieces never reach from one word into the next, so words are cut one by one.
-Every place in a text draws one of ``VARIANTS`` variants; a worker remembers
-the cuts of a word it has met. The agendas of all new short words of a batch are
+Every stretch of a text draws one of ``VARIANTS`` variants; a worker remembers
+the cuts of a word for each variant. The agendas of all new short words of a batch are
 worked off side by side in numpy, those of long ones each with a heap.
 """
 
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,12 +33,14 @@ from tallyho.llm.texts import map_texts, read_documents
 SPACE = "▁"
 # Runs of spaces with the word after them; a line feed is in no piece with other characters.
 UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-VARIANTS = 8
+VARIANTS = 4
+# Words that share a variant; odd, so that the next stretch has another.
+STRETCH = 101
 DROPOUT = 0.1
 # Longest word whose agenda is a row of the common table.
 ROW_CHARS = 48
 ROWS = 20_000
-KNOWN_UNITS = 400_000
+KNOWN_UNITS = 600_000
 
 _NEVER = np.uint64(2**64 - 1)
 _WORD = 1 << 21
@@ -169,32 +172,32 @@ class Pieces:
         kept = np.array([s for s in symbols if s >= 0])
         return self._ids(kept, np.array([len(kept)]))[0]
 
-    def _learn(self, new: list[tuple[int, str]]) -> None:
-        short = sorted((x for x in new if len(x[1]) <= ROW_CHARS), key=lambda x: len(x[1]))
+    def _learn(self, variant: int, new: list[str]) -> None:
+        known = self.known[variant]
+        short = sorted((u for u in new if len(u) <= ROW_CHARS), key=len)
         for i in range(0, len(short), ROWS):
             part = short[i : i + ROWS]
-            for (v, unit), ids in zip(part, self._merge_rows([u for _, u in part], np.array([v for v, _ in part])), strict=True):
-                self.known[v][unit] = ids
-        for v, unit in new:
-            if len(unit) > ROW_CHARS:
-                self.known[v][unit] = self._merge_long(unit, v)
+            known.update(zip(part, self._merge_rows(part, np.full(len(part), variant)), strict=True))
+        known.update((u, self._merge_long(u, variant)) for u in new if len(u) > ROW_CHARS)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
         if sum(map(len, self.known)) > KNOWN_UNITS:
             self.known = [{} for _ in range(self.variants)]
-        cut = []
+        cut: list[list[tuple[int, list[str]]]] = []
+        new: list[set[str]] = [set() for _ in range(self.variants)]
         for text in texts:
             # The sign that stands for a space is itself written as bytes.
             parts = (" " + text).split(SPACE) if text else []
             units = [u for i, part in enumerate(parts) for u in ([""] if i else []) + UNIT.findall(part.replace(" ", SPACE))]
-            first = np.uint64(len(text) * 0x9E3779B9 + self.seed % 2**32)
-            drawn = _mix(first + np.arange(len(units), dtype=np.uint64)) % np.uint64(self.variants)
-            cut.append((drawn.tolist(), units))
-        for known in self.known:
-            known[""] = np.array(self._byte_ids(SPACE), "<i4").tobytes()
-        self._learn(list({(v, u) for drawn, units in cut for v, u in zip(drawn, units, strict=True) if u not in self.known[v]}))
-        return [b"".join([self.known[v][u] for v, u in zip(drawn, units, strict=True)]) for drawn, units in cut]
+            first = xxhash.xxh64_intdigest(text, self.seed % 2**64)
+            cut.append([((first + i) % self.variants, units[i : i + STRETCH]) for i in range(0, len(units), STRETCH)])
+            for variant, stretch in cut[-1]:
+                new[variant].update(stretch)
+        for variant, units in enumerate(new):
+            self.known[variant][""] = np.array(self._byte_ids(SPACE), "<i4").tobytes()
+            self._learn(variant, list(units - self.known[variant].keys()))
+        return [b"".join([known[u] for v, stretch in parts for known in (self.known[v],) for u in stretch]) for parts in cut]
 
     def decode(self, ids: list[int]) -> bytes:
         """The UTF-8 text of the ids."""

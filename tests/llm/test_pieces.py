@@ -36,9 +36,10 @@ def test_dropout_varies_the_cuts_and_loses_nothing():
     for found in (plain, mild, strong):
         assert [reader.decode(x).decode() for x in found] == texts
     assert sum(map(len, plain)) < sum(map(len, mild)) < sum(map(len, strong))
-    one_word = ids_of(pieces.Pieces(MODEL, 0.3, 5).encode([" understanding" * 200]))[0]
-    assert one_word != ids_of(pieces.Pieces(MODEL, 0.3, 6).encode([" understanding" * 200]))[0]
-    assert one_word == ids_of(pieces.Pieces(MODEL, 0.3, 5).encode(["other", " understanding" * 200]))[1]
+    many = " understanding" * 500
+    one_word = ids_of(pieces.Pieces(MODEL, 0.3, 5).encode([many]))[0]
+    assert one_word != ids_of(pieces.Pieces(MODEL, 0.3, 6).encode([many]))[0]
+    assert one_word == ids_of(pieces.Pieces(MODEL, 0.3, 5).encode(["other", many]))[1]
     assert len({tuple(one_word[i : i + 4]) for i in range(0, len(one_word) - 4)}) > 8
     assert ids_of(pieces.Pieces(MODEL, 1.0).encode(["abc"]))[0] == [reader.chars[ord(c)] for c in pieces.SPACE + "abc"]
 
