@@ -37,6 +37,8 @@ FEATURE_BITS = 20
 MOST_TOXIC, MOST_UNLABELLED = 3000, 9000
 # A feature counts if at least this share of the confirmed toxic texts, and three of them, have it.
 LEAST_SHARE = 0.005
+# How many times the usual share, and standard deviations above it, a telling feature must reach.
+LIFT = 3
 STEPS, STEP_SIZE, SHRINK = 400, 0.05, 1e-3
 KNOWN_WORDS = 500_000
 
@@ -72,8 +74,10 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
         return Model(np.empty(0, np.int64), np.empty(0), -30.0)
     confirmed, rest = counts(toxic), counts(unlabelled)
     often = confirmed >= max(3, LEAST_SHARE * len(toxic))
-    # Only features that toxic texts have more often than others tell them apart.
-    features = np.flatnonzero(often & (confirmed / len(toxic) > 1.5 * rest / len(unlabelled)))
+    share, usual = confirmed / len(toxic), rest / len(unlabelled)
+    # Only features that toxic texts have far more often than others, and not by chance, tell them apart.
+    chance = np.sqrt((share + usual) / 2 / len(toxic))
+    features = np.flatnonzero(often & (share > LIFT * usual) & (share - usual > LIFT * chance))
     place = np.full(1 << FEATURE_BITS, -1)
     place[features] = np.arange(len(features))
     rows = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(t) for t in (*toxic, *unlabelled)])
