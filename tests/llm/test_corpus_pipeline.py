@@ -11,14 +11,14 @@ def made_up_corpus():
     def prose(n):
         return " ".join(f"word{rng.randrange(10**6)}" for _ in range(n))
 
-    clean = [prose(rng, 120) for _ in range(6)]
-    passage, item = prose(rng, 60), prose(rng, 40)
+    clean = [prose(120) for _ in range(6)]
+    passage, item = prose(60), prose(40)
     return item, [
         *clean,
         "too short", None,
         clean[0] + " end",
-        prose(rng, 100) + " " + passage, passage + "\n" + prose(rng, 100),
-        prose(rng, 100) + " " + item,
+        prose(100) + " " + passage, passage + "\n" + prose(100),
+        prose(100) + " " + item,
     ]
 
 
