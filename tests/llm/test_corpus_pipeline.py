@@ -16,7 +16,7 @@ def made_up_corpus():
     return item, [
         *clean,
         "too short", None,
-        clean[0] + " end",
+        clean[0].replace("word", "Word", 5),
         prose(100) + " " + passage, passage + "\n" + prose(100),
         prose(100) + " " + item,
     ]
