@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     """
     prints = stage(fingerprints(docs, shingle), "simhash-fingerprints")
     classes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-classes")
-    linked = connected_components(fingerprint_links(classes, radius)).withColumnRenamed("node", "fingerprint")
+    links = stage(fingerprint_links(classes, radius), "simhash-links")
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     smallest = (
         classes.join(linked, "fingerprint").groupBy("component").agg(F.min("first_doc").alias("component_doc"))
     )
