@@ -83,7 +83,12 @@ def normalized_offense(value: Column) -> Column:
 
 def report_time(value: Column) -> Column:
     """Field 2 read in either export layout as UTC, else null."""
-    return F.coalesce(*[F.try_to_timestamp(value, F.lit(p)) for p in REPORT_TIME_FORMATS])
+    return F.coalesce(*[F.try_to_timestamp(F.concat(value, F.lit("Z")), F.lit(p + "X")) for p in REPORT_TIME_FORMATS])
+
+
+def utc_month(time: Column) -> Column:
+    """Month ``yyyy-MM`` of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")), "yyyy-MM")
 
 
 def distance_m(x: Column, y: Column, cx: Column | float, cy: Column | float) -> Column:

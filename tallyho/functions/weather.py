@@ -86,7 +86,7 @@ def observation_time(line="line") -> Column:
     digits = F.substring(line, 16, 12)
     return F.when(
         digits.rlike(DATETIME_FIELD_RE),
-        F.try_to_timestamp(digits, F.lit("yyyyMMddHHmm")),
+        F.try_to_timestamp(F.concat(digits, F.lit("Z")), F.lit("yyyyMMddHHmmX")),
     )
 
 

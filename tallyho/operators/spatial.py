@@ -3,13 +3,10 @@ cells so that no step pairs every point with every centre."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.incidents import METRES_PER_FOOT, distance_m
-from tallyho.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # Relative slack on cell ranges, so rounding never loses a point on a boundary.
 _SLACK = 1e-9
@@ -25,8 +22,7 @@ def radius_pairs(points: DataFrame, centres: DataFrame, cell_ft: float = 1000.0)
     ``points`` needs x and y; ``centres`` needs centre_id, cx, cy and radius_m.
     Each centre is copied to the grid cells its radius' bounding box touches and
     each point looks only in its own cell, so a pair is produced once and the
-    work grows with the number of true neighbours. The copied centres are
-    broadcast when their count is bounded, otherwise both sides shuffle on the cell.
+    work grows with the number of true neighbours.
     Result: the point's columns, centre_id and distance_m.
     """
     reach = F.col("radius_m") / METRES_PER_FOOT * (1 + _SLACK)
@@ -44,122 +40,45 @@ def radius_pairs(points: DataFrame, centres: DataFrame, cell_ft: float = 1000.0)
         )
     )
     located = points.withColumn("gx", grid_cell(F.col("x"), cell_ft)).withColumn("gy", grid_cell(F.col("y"), cell_ft))
-    pairs = located.join(broadcast_if_small(expanded), ["gx", "gy"])
+    pairs = located.join(expanded, ["gx", "gy"])
     d = distance_m(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
     return pairs.withColumn("distance_m", d).where(F.col("distance_m") <= F.col("radius_m")).drop(
         "gx", "gy", "cx", "cy", "radius_m"
     )
 
 
-# Largest number of centres compared with every point inside one projection.
-INLINE_CENTRES_MAX = 64
-
+def nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """``points`` with the nearest centre as centre_id and distance_m; ties go to
+    the smallest centre_id. Without centres there are no rows.
 
-def nearest_centre_inline(points: DataFrame, centres: DataFrame,
-                          max_centres: int = INLINE_CENTRES_MAX) -> DataFrame | None:
-    """``points`` with the nearest centre as centre_id and distance_m, or None
-    when there are more than ``max_centres`` centres.
-
-    With a bounded set of centres (at most ``max_centres + 1`` rows are read to
-    check), every point is compared with each centre inside one generated
-    projection: no join, no shuffle, and repeated points cost no grouping.
-    Ties go to the smallest centre_id.
+    ``centres`` is a catalogue of places, which is read whole and becomes a
+    constant of the plan. Every point is compared with each centre inside one
+    projection, so nothing is joined or shuffled, and neither a far point nor
+    a crowd at one place changes the work for a point.
     """
-    found = centres.select("centre_id", "cx", "cy").limit(max_centres + 1).collect()
-    if len(found) > max_centres or not found:
-        return None
-    options = [
-        F.struct(distance_m(F.col("x"), F.col("y"), F.lit(c.cx), F.lit(c.cy)).alias("d"),
-                 F.lit(c.centre_id).cast("long").alias("c"))
-        for c in found
-    ]
-    best = F.least(*options) if len(options) > 1 else options[0]
-    return points.withColumn("_best", best).select(
+    found = centres.select("centre_id", "cx", "cy").collect()
+    if not found:
+        return points.select("*", F.lit(None).cast("long").alias("centre_id"), F.lit(None).cast("double").alias("distance_m")).limit(0)
+    places = F.array(*[F.struct(F.lit(c.cx).alias("cx"), F.lit(c.cy).alias("cy"), F.lit(c.centre_id).cast("long").alias("c")) for c in found])
+    options = F.transform(places, lambda p: F.struct(distance_m(F.col("x"), F.col("y"), p["cx"], p["cy"]).alias("d"), p["c"].alias("c")))
+    return points.withColumn("_best", F.array_min(options)).select(
         "*", F.col("_best.c").alias("centre_id"), F.col("_best.d").alias("distance_m")
     ).drop("_best")
 
 
-def nearest_centre(points: DataFrame, centres: DataFrame, cell_ft: float | None = None,
-                   broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """For each distinct (x, y) point, the nearest centre by ``distance_m``; ties
-    go to the smallest centre_id.
-
-    Ring search on a grid: in round ``r`` every centre is copied to the cells of
-    its (2r+1)² block and each unresolved point meets the centres of its own
-    cell. A best candidate at most ``r`` cells' width away is final, since every
-    centre outside the block is farther. Unresolved points go to the next
-    round with ``r`` doubled; each round's remainder is checkpointed to keep the
-    lineage short. By default the cell is the data's extent divided by the
-    square root of the number of centres, so a typical point finds its nearest
-    centre in the first round or two. Result: x, y, centre_id, distance_m.
-    """
-    from tallyho.session import checkpoint_root
-
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    pts = points.select("x", "y").distinct()
-    cen = centres.select("centre_id", "cx", "cy")
-    stats = (
-        pts.select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(0).alias("c"))
-        .unionByName(cen.select(F.col("cx").alias("a"), F.col("cy").alias("b"), F.lit(1).alias("c")))
-        .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.sum("c"), F.count(F.lit(1)))
-        .first()
-    )
-    n_centres = stats[4] or 0
-    if n_centres == 0 or stats[5] == n_centres:
-        return spark.createDataFrame([], "x double, y double, centre_id long, distance_m double")
-    extent = max(stats[1] - stats[0], stats[3] - stats[2], 1.0)
-    if cell_ft is None:
-        cell_ft = extent / max(1.0, math.sqrt(n_centres))
-    r_max = int(math.ceil(extent / cell_ft)) + 1
-    pts = pts.withColumn("gx", grid_cell(F.col("x"), cell_ft)).withColumn("gy", grid_cell(F.col("y"), cell_ft))
-    cen = cen.withColumn("cgx", grid_cell(F.col("cx"), cell_ft)).withColumn("cgy", grid_cell(F.col("cy"), cell_ft))
-    resolved = []
-    pending = pts
-    r = 1
-    while True:
-        offsets = F.sequence(F.lit(-r), F.lit(r))
-        block = (
-            cen.select("centre_id", "cx", "cy", "cgx", "cgy", F.explode(offsets).alias("dx"))
-            .select("centre_id", "cx", "cy", "cgy", (F.col("cgx") + F.col("dx")).alias("gx"),
-                    F.explode(offsets).alias("dy"))
-            .select("centre_id", "cx", "cy", "gx", (F.col("cgy") + F.col("dy")).alias("gy"))
-        )
-        if n_centres * (2 * r + 1) ** 2 <= broadcast_rows:
-            block = F.broadcast(block)
-        cand = pending.join(block, ["gx", "gy"])
-        d = distance_m(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
-        best = cand.groupBy("x", "y", "gx", "gy").agg(
-            F.min(F.struct(d.alias("d"), F.col("centre_id").alias("c"))).alias("b")
-        )
-        best = best.select("x", "y", "gx", "gy", F.col("b.c").alias("centre_id"), F.col("b.d").alias("distance_m"))
-        if r >= r_max:
-            resolved.append(best)
-            break
-        limit_m = r * cell_ft * METRES_PER_FOOT * (1 - _SLACK)
-        best = best.checkpoint()
-        resolved.append(best.where(F.col("distance_m") <= limit_m))
-        pending = pending.join(best.where(F.col("distance_m") <= limit_m).select("x", "y"), ["x", "y"], "left_anti")
-        pending = pending.checkpoint()
-        if pending.limit(1).count() == 0:
-            break
-        r = min(r * 2, r_max)
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out.select("x", "y", "centre_id", "distance_m")
-
-
 # Points are put on a grid whose cells are a little over half the link distance
 # wide: all points of a cell are then linked, and a linked pair is at most two
 # cells apart in each direction.
 _CELL_WIDEN = 1e-4
-# Cell numbers stay within ±2^30, so a cell packs into one long and the rounding
-# of x / cell stays far below the widening above.
-_MAX_CELL = 2 ** 30
+# Up to this cell number the rounding of x / cell stays far below the widening
+# above, and a cell holds only points linked to each other. Farther out each
+# point is a node of its own.
+_MAX_CELL = 2.0 ** 30
 # Neighbour offsets looked at from each cell, half the 5 x 5 block, so each
 # pair of cells is tested once.
 _FORWARD = [(dx, dy) for dx in range(0, 3) for dy in range(-2, 3) if dx > 0 or dy > 0]
+# Far out a rounded cell number may be one more off.
+_AROUND = [(dx, dy) for dx in range(-3, 4) for dy in range(-3, 4)]
 
 
 def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
@@ -172,8 +91,8 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     ever formed. Each point meets the points of the 12 cells ahead of it in
     the 5 x 5 block around it, giving the links between cells; the cells'
     components come from :func:`tallyho.operators.components.connected_components`.
-    Points whose coordinates are not finite or lie beyond the grid's range
-    (over 2^30 cells from the origin) are clusters of their own. The distinct
+    Points over 2^30 cells from the origin are nodes themselves and look all
+    around; points whose coordinates are not finite are linked to none. The distinct
     points with their cells are staged once, as every later step reads them.
 
     Result: x, y, cluster_x and cluster_y (the smallest point of the cluster by
@@ -187,20 +106,24 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
         return pts.select("x", "y", F.col("x").alias("cluster_x"), F.col("y").alias("cluster_y"),
                           F.lit(1).cast("long").alias("n_points"))
     cell = link_ft / 2 * (1 + _CELL_WIDEN)
-    gx, gy = F.col("x") / F.lit(cell), F.col("y") / F.lit(cell)
-    on_grid = (F.abs(gx) < _MAX_CELL) & (F.abs(gy) < _MAX_CELL)
-    on = F.coalesce(on_grid, F.lit(False))
-    located = stage(
-        pts.select("x", "y", on.alias("_on"), F.when(on, F.floor(gx).cast("long")).alias("gx"),
-                   F.when(on, F.floor(gy).cast("long")).alias("gy"))
-        .withColumn("node", (F.col("gx") + _MAX_CELL) * (2 * _MAX_CELL) + (F.col("gy") + _MAX_CELL)),
+    # Cell numbers are whole doubles: exact on the grid, and without overflow beyond it.
+    gx, gy = (F.col(c) / F.lit(cell) for c in ("x", "y"))
+    far = ~((F.abs(gx) < _MAX_CELL) & (F.abs(gy) < _MAX_CELL))
+    gridded = stage(
+        pts.select("x", "y", far.alias("far"), *[
+            F.when(F.abs(g) < _MAX_CELL, F.floor(g).cast("double")).otherwise(F.rint(g)).alias(name) for g, name in ((gx, "gx"), (gy, "gy"))
+        ]).withColumn("node", F.when(F.col("far"), F.struct("x", "y", "far")).otherwise(
+            F.struct(F.col("gx").alias("x"), F.col("gy").alias("y"), "far")
+        )),
         "proximity_clusters",
     )
-    gridded = located.where("_on").select("x", "y", "gx", "gy", "node")
-    ahead = F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy"))
-                      for dx, dy in _FORWARD])
+
+    def cells(offsets: list[tuple[int, int]]) -> Column:
+        return F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy")) for dx, dy in offsets])
+
     probes = gridded.select(
-        F.col("x").alias("px"), F.col("y").alias("py"), F.col("node").alias("src"), F.inline(ahead)
+        F.col("x").alias("px"), F.col("y").alias("py"), F.col("node").alias("src"),
+        F.inline(F.when(F.col("far"), cells(_AROUND)).otherwise(cells(_FORWARD))),
     )
     dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
     links = (
@@ -216,11 +139,6 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     clusters = labelled.groupBy("component").agg(
         F.min(F.struct("x", "y")).alias("_low"), F.count(F.lit(1)).alias("n_points")
     )
-    on_grid_rows = labelled.join(clusters, "component").select(
+    return labelled.join(clusters, "component").select(
         "x", "y", F.col("_low.x").alias("cluster_x"), F.col("_low.y").alias("cluster_y"), "n_points"
     )
-    off_grid_rows = located.where(~F.col("_on")).select(
-        "x", "y", F.col("x").alias("cluster_x"), F.col("y").alias("cluster_y"),
-        F.lit(1).cast("long").alias("n_points"),
-    )
-    return on_grid_rows.unionByName(off_grid_rows)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.operators.joins import broadcast_if_small
 
 
 def _substrings(text: Column, m: int) -> Column:
@@ -52,5 +51,5 @@ def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_co
         .select("*", F.explode("_subs").alias("_s"))
         .drop("_subs")
     )
-    joined = exploded.join(broadcast_if_small(keyed), ["_m", "_s"])
+    joined = exploded.join(keyed, ["_m", "_s"])
     return joined.drop("_m", "_s")

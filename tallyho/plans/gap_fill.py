@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions import weather as W
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
@@ -50,7 +49,7 @@ def station_records(lines: DataFrame) -> DataFrame:
         "line", "usaf", "wban", W.observation_time("line").alias("obs_time"), "month",
         "temperature", "quality", "valid",
     ).where(F.col("obs_time").isNotNull()).select(
-        "*", F.unix_seconds("obs_time").alias("t"), F.hour("obs_time").alias("hour")
+        "*", F.unix_seconds("obs_time").alias("t"), F.pmod(F.floor(F.unix_seconds("obs_time") / 3600), F.lit(24)).cast("int").alias("hour")
     )
 
 
@@ -107,7 +106,7 @@ def fill_gaps(lines: DataFrame, stations: DataFrame, span_hours: float = DEFAULT
         (F.col("temperature") / 10.0).alias("filled_c"), F.lit("observed").alias("method"),
     )
     names = stations.select(*STATION, "station_name", "ctry").dropDuplicates(STATION)
-    return observed.unionByName(filled_gaps).join(broadcast_if_small(names), STATION, "left").select(
+    return observed.unionByName(filled_gaps).join(names, STATION, "left").select(
         *STATION, "station_name", "ctry", "obs_time", "quality", "observed_c", "filled_c", "method"
     )
 
@@ -155,5 +154,5 @@ FROM series s LEFT JOIN names n ON n.usaf = s.usaf AND n.wban = s.wban
 
 
 def temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fill_gaps(read_table(spark, tables_dir, "weather_lines", spread_rows=True),
+    return fill_gaps(read_table(spark, tables_dir, "weather_lines"),
                      read_table(spark, tables_dir, "stations"))

@@ -71,4 +71,4 @@ def hotspot_kmeans(lines: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEE
 
 
 def incident_hotspot_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hotspot_kmeans(read_table(spark, tables_dir, "incident_lines", spread_rows=True))
+    return hotspot_kmeans(read_table(spark, tables_dir, "incident_lines"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyho.functions import incidents as I
 from tallyho.functions.kml import location_placemark, planar_placemark
 from tallyho.operators.dedup import first_arrival
-from tallyho.operators.spatial import nearest_centre, nearest_centre_inline, proximity_clusters, radius_pairs
+from tallyho.operators.spatial import nearest_centre, proximity_clusters, radius_pairs
 from tallyho.sources.tables import read_table
 
 DEFAULT_OFFENSES = ("aggravated assault", "robbery")
@@ -205,11 +205,7 @@ def nearest_site(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Every record with its nearest site, radius ignored (line, site_id, distance_m)."""
     recs = I.records(lines, "line").select("line", "x", "y")
     centres = sites.select(F.col("site_id").alias("centre_id"), F.col("x").alias("cx"), F.col("y").alias("cy"))
-    inline = nearest_centre_inline(recs, centres)
-    if inline is None:
-        nearest = nearest_centre(recs.select("x", "y"), centres)
-        inline = recs.join(nearest, ["x", "y"])
-    return inline.select("line", F.col("centre_id").alias("site_id"), "distance_m")
+    return nearest_centre(recs, centres).select("line", F.col("centre_id").alias("site_id"), "distance_m")
 
 
 NEAREST_SITE_SQL = f"""WITH {FIELDS_SQL},
@@ -240,7 +236,7 @@ def offense_monthly_counts(lines: DataFrame) -> DataFrame:
     recs = I.records(lines)
     return recs.groupBy(
         I.normalized_offense(F.col("offense")).alias("offense"),
-        F.date_format("reported_at", "yyyy-MM").alias("month"),
+        I.utc_month(F.col("reported_at")).alias("month"),
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -336,7 +332,7 @@ def incident_proximity_clusters(lines: DataFrame, link_ft: float = DEFAULT_LINK_
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "incident_lines", spread_rows=True)
+    return read_table(spark, tables_dir, "incident_lines")
 
 
 def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:

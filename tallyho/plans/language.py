@@ -127,10 +127,10 @@ def held_out_accuracy(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def doc_language_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of the uncatalogued files (doc_id, lang)."""
     return classify_languages(read_table(spark, tables_dir, "text_docs"),
-                              read_table(spark, tables_dir, "text_lines", spread_rows=True))
+                              read_table(spark, tables_dir, "text_lines"))
 
 
 def doc_language_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the language model (n_held_out, n_correct, accuracy)."""
     return held_out_accuracy(read_table(spark, tables_dir, "text_docs"),
-                             read_table(spark, tables_dir, "text_lines", spread_rows=True))
+                             read_table(spark, tables_dir, "text_lines"))

@@ -21,7 +21,6 @@ from tallyho.functions.text import (
     symbols,
     whitespace_tokens,
 )
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.sources.tables import read_table
 
 DEFAULT_FIND_NEEDLE = "fun"
@@ -324,7 +323,7 @@ def letter_frequency_by_lang(lines: DataFrame, docs: DataFrame) -> DataFrame:
     row per (file, letter) rather than one per occurrence.
     """
     per_doc = count_letters(distinct_lines(lines), "doc_id")
-    catalogue = broadcast_if_small(docs.select("doc_id", "lang"))
+    catalogue = docs.select("doc_id", "lang")
     joined = per_doc.join(catalogue, "doc_id", "left")
     return joined.groupBy("lang", "letter").agg(F.sum("n").alias("n"))
 
@@ -419,7 +418,7 @@ def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 10
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines", spread_rows=True)
+    return read_table(spark, tables_dir, "text_lines")
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

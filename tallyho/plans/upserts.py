@@ -6,8 +6,9 @@
   readings widen the stored extremes of their own (record) year, so late
   records update old years.
 
-Windows are half-open [start, end). Merged windows are logged, so a repeated
-run or a restart after a stop adds nothing twice (see
+Windows are half-open [start, end) and merged in order of time. The end of the
+last one is logged, so a repeated run, a restart after a stop or a run with other
+windows adds nothing twice (see
 :mod:`tallyho.sinks.versioned`).
 """
 
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions import weather as W
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.plans.text import word_count
 from tallyho.session import new_state_dir
 from tallyho.sinks.versioned import VersionedTable, time_windows
@@ -37,10 +37,12 @@ def _in_window(col: str, start: dt.datetime, end: dt.datetime):
 def merge_word_counts(store: VersionedTable, lines: DataFrame, docs: DataFrame,
                       start: dt.datetime, end: dt.datetime) -> bool:
     """Add the token counts of files loaded in [start, end) to the stored counts."""
-    loaded = broadcast_if_small(docs.where(_in_window("loaded_at", start, end)).select("doc_id"))
-    delta = word_count(lines.join(loaded, "doc_id", "left_semi"))
-
-    def merge(current: DataFrame) -> DataFrame:
+    def merge(current: DataFrame, start: dt.datetime) -> DataFrame:
+        loaded = docs.where(_in_window("loaded_at", start, end)).select("doc_id")
+        # The range of the new files' ids lets the scan skip the row groups of old ones.
+        low, high = loaded.agg(F.min("doc_id"), F.max("doc_id")).first()
+        new = lines.where(F.col("doc_id").between(low, high)) if low is not None else lines.limit(0)
+        delta = word_count(new.join(loaded, "doc_id", "left_semi"))
         both = current.withColumnRenamed("n", "old").join(delta, "word", "full_outer")
         return both.select("word", (F.coalesce("old", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n"))
 
@@ -50,13 +52,12 @@ def merge_word_counts(store: VersionedTable, lines: DataFrame, docs: DataFrame,
 def merge_yearly_extremes(store: VersionedTable, lines: DataFrame,
                           start: dt.datetime, end: dt.datetime) -> bool:
     """Widen the stored yearly extremes with the valid readings ingested in [start, end)."""
-    delta = (
-        W.valid_readings(lines.where(_in_window("ingested_at", start, end)))
-        .groupBy("year")
-        .agg(F.max("temperature").alias("hi"), F.min("temperature").alias("lo"))
-    )
-
-    def merge(current: DataFrame) -> DataFrame:
+    def merge(current: DataFrame, start: dt.datetime) -> DataFrame:
+        delta = (
+            W.valid_readings(lines.where(_in_window("ingested_at", start, end)))
+            .groupBy("year")
+            .agg(F.max("temperature").alias("hi"), F.min("temperature").alias("lo"))
+        )
         both = current.join(delta, "year", "full_outer")
         return both.select(
             "year",

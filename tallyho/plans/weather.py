@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import weather as W
 from tallyho.operators.dedup import first_arrival
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
@@ -152,7 +151,7 @@ def extremes_by_country(lines: DataFrame, stations: DataFrame) -> DataFrame:
     one row per (station, year) instead of one per reading.
     """
     per_station = _extremes(W.valid_readings(lines), "usaf", "wban", "year")
-    catalogue = broadcast_if_small(stations.select("usaf", "wban", "ctry").dropDuplicates(["usaf", "wban"]))
+    catalogue = stations.select("usaf", "wban", "ctry").dropDuplicates(["usaf", "wban"])
     joined = per_station.join(catalogue, ["usaf", "wban"], "left")
     return joined.groupBy("ctry", "year").agg(
         F.max("max_temperature").alias("max_temperature"),
@@ -194,7 +193,7 @@ def unknown_station_records(lines: DataFrame, stations: DataFrame) -> DataFrame:
     row per station.
     """
     per_station = W.readings(lines).groupBy("usaf", "wban").agg(F.count(F.lit(1)).alias("n"))
-    catalogue = broadcast_if_small(stations.select("usaf", "wban").distinct())
+    catalogue = stations.select("usaf", "wban").distinct()
     return per_station.join(catalogue, ["usaf", "wban"], "left_anti")
 
 
@@ -213,7 +212,7 @@ def station_yearly_coverage(lines: DataFrame, stations: DataFrame) -> DataFrame:
         F.count_distinct("date").alias("n_days"),
         F.count_if("valid").cast("long").alias("n_valid"),
     )
-    periods = broadcast_if_small(
+    periods = (
         stations.dropDuplicates(["usaf", "wban"]).select(
             "usaf", "wban",
             F.substring("begin_date", 1, 4).try_cast("int").alias("begin_year"),
@@ -343,7 +342,7 @@ WHERE {WELL_FORMED_SQL} AND regexp_full_match(substr(line, 16, 12), '[0-9]{{12}}
 # --- queries over a folder of tables ---------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_lines", spread_rows=True)
+    return read_table(spark, tables_dir, "weather_lines")
 
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:

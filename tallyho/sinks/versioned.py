@@ -6,8 +6,9 @@ Layout under ``root``:
 * ``_log/``: one row per committed version: version, window_start, window_end
 
 A run that merges a window writes version ``n + 1`` in full and then appends its
-log row; the log append is the commit. A run whose window is already in the log
-does nothing, and a run that stopped before its log row was written is redone
+log row; the log append is the commit. Only what lies after the last merged
+window is merged, so windows may be cut anew for every run: one that was merged
+before does nothing, and one that reaches back is clipped. A run that stopped before its log row was written is redone
 from version ``n``, overwriting its partial output. Only Spark reads and writes
 the folder, so it can live on any storage Spark can reach.
 """
@@ -36,10 +37,10 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _state(self) -> tuple[int, set[tuple[dt.datetime, dt.datetime]]]:
-        rows = self.log().collect()
-        version = max((r.version for r in rows), default=0)
-        return version, {(r.window_start, r.window_end) for r in rows}
+    def _state(self) -> tuple[int, dt.datetime | None]:
+        """The last version and the end of what it has merged."""
+        last = self.log().agg(F.max("version"), F.max("window_end")).first()
+        return last[0] or 0, last[1]
 
     def current(self) -> DataFrame:
         version, _ = self._state()
@@ -48,20 +49,23 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
 
     def merge_window(self, start: dt.datetime, end: dt.datetime,
-                     merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``merge(current)`` as the next version for window [start, end).
+                     merge: Callable[[DataFrame, dt.datetime], DataFrame]) -> bool:
+        """Write ``merge(current, start)`` as the next version for window [start, end).
 
-        Returns False, changing nothing, when the window was merged before.
+        ``start`` is moved to the end of what is merged already. Returns False,
+        changing nothing, when that leaves nothing of the window.
         """
-        version, windows = self._state()
-        if (start, end) in windows:
+        version, merged = self._state()
+        if merged is not None:
+            start = max(start, merged)
+        if start >= end:
             return False
         current = (
             self.spark.createDataFrame([], self.schema)
             if version == 0
             else self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
         )
-        merge(current).write.mode("overwrite").parquet(f"{self.root}/v={version + 1}")
+        merge(current, start).write.mode("overwrite").parquet(f"{self.root}/v={version + 1}")
         entry = self.spark.createDataFrame([(version + 1, start, end)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         return True

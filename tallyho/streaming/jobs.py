@@ -8,7 +8,7 @@ folder of tables until everything present is processed and return the result.
 Aggregating jobs keep their running aggregates in Spark's state store and
 write, per micro-batch, only the keys that changed (output mode ``update``) to a
 change log; the current table is the latest row per key. Jobs that emit rows
-(search matches, alerts, quarantined lines, closed hours) append to Parquet
+(search matches, alerts, quarantined lines) append to Parquet
 folders through Spark's exactly-once file sink or epoch-keyed writes.
 """
 
@@ -41,7 +41,9 @@ EXTREMES_SCHEMA = "year string, max_temperature int, min_temperature int"
 DAILY_SCHEMA = "usaf string, wban string, date string, max_temperature int, min_temperature int"
 OFFENSE_SCHEMA = "offense string, n long"
 ALERT_SCHEMA = "line string, received_at timestamp"
-HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, n long"
+HOURLY_SCHEMA = (
+    "hour_start timestamp, hour_end timestamp, n long, n_late long, last_received timestamp, closes_at timestamp"
+)
 DEDUP_SCHEMA = "line string, file string, received_at timestamp, n_copies long"
 QUARANTINE_SCHEMA = "file string, line string, reason string"
 
@@ -189,23 +191,30 @@ def nearby_assault_alerts_result(spark: SparkSession, root: str) -> DataFrame:
 
 def start_incident_hourly_counts(spark: SparkSession, source: str, root: str, once: bool = True,
                                  lateness: str = "30 days") -> list[StreamingQuery]:
-    """Record counts per report hour. An hour is written once the watermark,
-    the latest report time seen minus ``lateness``, has passed its end; records
-    reported later than that are not counted."""
-    lines = read_stream(spark, source)
-    recs = I.records(lines).where(F.col("reported_at").isNotNull())
+    """Record counts per report hour, in UTC.
+
+    ``n`` counts records received before the hour closed, which is ``lateness``
+    after its end, and ``n_late`` those received later. Whether a record is late
+    depends on its own times alone, so results don't depend on how files arrive,
+    and no record is lost. The state has one row for each hour of the calendar."""
+    recs = I.records(read_stream(spark, source), "received_at").where(F.col("reported_at").isNotNull())
+    allowance = F.expr(f"interval {lateness}")
     hourly = (
-        recs.withWatermark("reported_at", lateness)
-        .groupBy(F.window("reported_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "n")
+        recs.select("received_at", F.window("reported_at", "1 hour").alias("hour"))
+        .withColumn("late", F.col("received_at") >= F.col("hour.end") + allowance)
+        .groupBy(F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"))
+        .agg(F.count_if(~F.col("late")).alias("n"), F.count_if("late").alias("n_late"), F.max("received_at").alias("last_received"))
+        .withColumn("closes_at", F.col("hour_end") + allowance)
     )
-    paths = StreamPaths(root)
-    return [start(hourly, paths.checkpoint(), once=once, path=paths.output())]
+    return [_aggregate(hourly, StreamPaths(root), once)]
 
 
 def incident_hourly_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    return read_result(spark, StreamPaths(root).output(), HOURLY_SCHEMA)
+    """Every hour with records so far; ``closed`` if a record received now would be late for it."""
+    hours = read_changelog(spark, StreamPaths(root).output(), ["hour_start", "hour_end"],
+                           ["n", "n_late", "last_received", "closes_at"], HOURLY_SCHEMA)
+    latest = hours.agg(F.max("last_received").alias("latest"))
+    return hours.join(latest).select("hour_start", "hour_end", "n", "n_late", (F.col("closes_at") <= F.col("latest")).alias("closed"))
 
 
 def start_incident_dedup_load(spark: SparkSession, source: str, root: str, once: bool = True) -> list[StreamingQuery]:

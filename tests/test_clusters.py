@@ -47,14 +47,16 @@ def test_hand_built_points(spark):
         (0.0, 400.0), (0.0, 500.0000001),  # just too far apart
         (-50.0, -50.0), (-120.0, -120.0),  # negative coordinates, 98.99 apart
         (1000.0, 1000.0),  # alone
-        (1e300, 5.0), (1e300, 6.0),  # beyond the grid: each its own cluster
+        (1e300, 5.0), (1e300, 6.0),  # beyond the grid, yet only 1 apart
+        (1e12, 5.0), (1e12, 6.0), (1e12 + 90, 6.0), (1e12 + 300, 6.0),
+        (5e17, 0.0), (5e17 + 64, 0.0), (5e17 + 256, 0.0), (-3e20, 7.0), (-3e20 + 65536, 7.0),
         (float("inf"), 1.0),
     ]
+    edge = 2.0**30 * 50 * 1.0001  # where points become nodes of their own
+    points += [(edge - 40, 0.0), (edge + 40, 0.0), (edge + 130, 0.0), (edge - 130, 0.0), (0.5, edge - 1), (0.5, edge + 98)]
     got = run(spark, points, 100.0)
-    finite = [p for p in points if abs(p[0]) < 1e12]
-    expected = union_find_clusters(finite, 100.0)
-    expected.update({(1e300, 5.0): (1e300, 5.0, 1), (1e300, 6.0): (1e300, 6.0, 1),
-                     (float("inf"), 1.0): (float("inf"), 1.0, 1)})
+    expected = union_find_clusters([p for p in points if math.isfinite(p[0])], 100.0)
+    expected[float("inf"), 1.0] = (float("inf"), 1.0, 1)
     assert got == expected
     assert got[(300.0, 0.0)] == (-120.0, -120.0, 6)
 

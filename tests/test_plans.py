@@ -1,6 +1,10 @@
 """Plan shape: no Python evaluation, partial aggregation before shuffles,
 filters and column pruning reaching the scan."""
 
+import math
+import random
+
+from tallyho.operators.spatial import nearest_centre
 from tallyho.plans import incidents, search, text, weather
 from tests.conftest import data_dir
 
@@ -40,3 +44,21 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 def test_top_k_is_limited_before_the_window_shuffle(spark):
     df = text.top_words_by_doc_query(spark, data_dir("sf0.001"))
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_no_query_deals_its_input_out_anew(spark):
+    for q in [*QUERIES, incidents.nearest_site_query, weather.parse_weather_readings_query]:
+        assert "RoundRobin" not in plan_text(q(spark, data_dir("sf0.001"))), q.__name__
+
+
+def test_nearest_of_many_centres_with_a_far_point(spark):
+    rng = random.Random(4)
+    centres = [(i, rng.uniform(0, 9000), rng.uniform(0, 9000)) for i in range(200)]
+    points = [(rng.uniform(0, 9000), rng.uniform(0, 9000)) for _ in range(300)] + [(1e12, 5.0)]
+    got = nearest_centre(
+        spark.createDataFrame(points, "x double, y double"), spark.createDataFrame(centres, "centre_id long, cx double, cy double")
+    ).collect()
+    assert len(got) == len(points)
+    for r in got:
+        far = {c: math.sqrt((0.3048 * (r.x - x)) ** 2 + (0.3048 * (r.y - y)) ** 2) for c, x, y in centres}
+        assert r.distance_m == min(far.values()) and far[r.centre_id] == r.distance_m

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tallyho.functions.incidents import records as incident_records
 from tallyho.plans import text, upserts, weather
 from tallyho.sinks.versioned import VersionedTable, time_windows
 from tallyho.streaming import jobs
@@ -84,3 +85,36 @@ def test_upsert_redo_after_stop_before_commit(spark, scratch):
     upserts.merge_yearly_extremes(store, lines, *windows[1])
     expected = weather.yearly_temperature_range(lines).select("year", "max_temperature", "min_temperature")
     assert norm_rows(rows(store.current())) == norm_rows(rows(expected))
+
+
+def test_upsert_takes_any_windows_and_later_files(spark, scratch):
+    tables = data_dir("sf0.001")
+    docs = spark.read.parquet(tables + "/text_docs.parquet")
+    lines = spark.read.parquet(tables + "/text_lines.parquet")
+    times = sorted(r.loaded_at for r in docs.collect())
+    middle = times[len(times) // 2]
+    early, store = docs.where(F.col("loaded_at") <= F.lit(middle)), scratch + "/store"
+    lines.write.parquet(scratch + "/a/text_lines.parquet")
+    lines.write.parquet(scratch + "/b/text_lines.parquet")
+    early.write.parquet(scratch + "/a/text_docs.parquet")
+    docs.write.parquet(scratch + "/b/text_docs.parquet")
+    for folder, files, windows in (("a", early, 2), ("a", early, 3), ("b", docs, 2), ("b", docs, 5)):
+        got = upserts.incremental_word_count_upsert(spark, f"{scratch}/{folder}", windows, store)
+        expected = text.word_count(lines.join(files, "doc_id", "left_semi"))
+        assert norm_rows(rows(got)) == norm_rows(rows(expected))
+
+
+def test_hourly_counts_hold_every_record_however_it_arrives(spark, scratch):
+    tables = data_dir("sf0.01")
+    split_into_files(spark, tables + "/incident_lines.parquet", scratch + "/src", "received_at", 4)
+    root = scratch + "/state"
+    for arrived in (2, 4):
+        for i in range(arrived - 2, arrived):
+            spark.read.parquet(f"{scratch}/src/batch-{i:03d}").write.parquet(f"{scratch}/landed/{i}")
+        for q in jobs.start_incident_hourly_counts(spark, scratch + "/landed", root):
+            q.awaitTermination()
+    got = jobs.incident_hourly_counts_result(spark, root)
+    assert norm_rows(rows(got)) == norm_rows(rows(jobs.streaming_incident_hourly_counts(spark, tables)))
+    total = got.agg(F.sum(F.col("n") + F.col("n_late")), F.sum("n_late"), F.count_if("closed"), F.count("*")).first()
+    records = incident_records(spark.read.parquet(tables + "/incident_lines.parquet")).where("reported_at is not null")
+    assert total[0] == records.count() and total[1] > 0 and 0 < total[2] <= total[3]
