@@ -18,6 +18,7 @@ can be decoded alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -37,9 +38,9 @@ CHECKPOINT_ROUNDS = 256
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 17
 # Words whose ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 
-SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 _U32, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _LEAST = np.uint64(1 << 31)
@@ -129,9 +130,9 @@ def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
     if len(known) > KNOWN_WORDS:
         known.clear()
     # split() also parts text at these control characters, which are no white space to a tokenizer.
-    whole = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if not SEPARATORS.isdisjoint(t)}
+    whole = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if SEPARATORS.search(t)}
     split = [[] if i in whole else t.split() for i, t in enumerate(texts)]
-    new = list({w for words in split for w in words if w not in known})
+    new = list(set().union(*split) - known.keys())
     for i in range(0, len(new), 10_000):
         part = new[i : i + 10_000]
         found = tokenizer.encode(" ".join(part), add_special_tokens=False)
