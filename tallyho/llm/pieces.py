@@ -40,7 +40,7 @@ DROPOUT = 0.1
 # Longest word whose agenda is a row of the common table.
 ROW_CHARS = 48
 ROWS = 20_000
-KNOWN_UNITS = 600_000
+KNOWN_UNITS = 1_200_000
 
 _NEVER = np.uint64(2**64 - 1)
 _WORD = 1 << 21
