@@ -10,8 +10,8 @@ has one row for each block of whole documents, in ascending order of doc_id:
 * ``checkpoints``: for every 256 rounds, the words read before it, and the coder's states
 * ``crc32``: of all ids of the block as little-endian unsigned 32-bit integers
 
-A block is coded by 256 interleaved coders, id i by coder i mod 256, so numpy
-codes 256 ids at a time. A decoder can start at any checkpoint, and any block
+A block is coded by 512 interleaved coders, id i by coder i mod 512, so numpy
+codes 512 ids at a time. A decoder can start at any checkpoint, and any block
 can be decoded alone.
 """
 
@@ -33,7 +33,7 @@ from tallyho.session import new_state_dir, stage
 
 END_ID = 2
 SHARE_BITS = np.uint64(20)
-LANES = 256
+LANES = 512
 CHECKPOINT_ROUNDS = 256
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 17
