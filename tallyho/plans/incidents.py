@@ -114,6 +114,17 @@ WHERE nf >= 5 AND NOT header AND numeric_xy AND lower(fs[5]) = 'aggravated assau
 HAVING count(*) > 0"""
 
 
+def float_radius_ft(radius_m: float) -> float:
+    """The 32-bit product of a radius and 3.28084 feet per metre."""
+    return float(np.float32(radius_m) * np.float32(3.28084))
+
+
+def float_distance_ft(x: Column, y: Column, centre: tuple[float, float]) -> Column:
+    """Distance in feet of printed coordinates from ``centre``, rounded to 32 bits as the coordinates are."""
+    dx, dy = (F.trim(v).try_cast("float").cast("double") - F.lit(c) for v, c in zip((x, y), centre, strict=True))
+    return F.sqrt(dx * dx + dy * dy).cast("float").cast("double")
+
+
 def placemarks_near(lines: DataFrame, phrase: str = I.DEFAULT_OFFENSE, centre=I.DEFAULT_CENTRE,
                     radius_m: float = I.DEFAULT_RADIUS_M) -> DataFrame:
     """Distinct (lon, lat) of lines mentioning ``phrase`` anywhere, near ``centre``.
@@ -123,17 +134,11 @@ def placemarks_near(lines: DataFrame, phrase: str = I.DEFAULT_OFFENSE, centre=I.
     a 32-bit float, and it must be strictly below the 32-bit product of the
     radius and 3.28084 feet per metre.
     """
-    bound = float(np.float32(radius_m) * np.float32(3.28084))
     rows = _with_fields(lines.where(F.lower("line").contains(phrase.lower()))).where(
         (F.size("_f") >= I.RECORD_FIELDS) & I.is_decimal(_f(0)) & I.is_decimal(_f(1))
     )
-    cx, cy = centre
-    xf = F.trim(_f(0)).try_cast("float").cast("double")
-    yf = F.trim(_f(1)).try_cast("float").cast("double")
-    dx = xf - F.lit(cx)
-    dy = yf - F.lit(cy)
-    dist = F.sqrt(dx * dx + dy * dy).cast("float").cast("double")
-    near = rows.where(dist < F.lit(bound)).select(_f(8).alias("lon"), _f(7).alias("lat")).distinct()
+    dist = float_distance_ft(_f(0), _f(1), centre)
+    near = rows.where(dist < F.lit(float_radius_ft(radius_m))).select(_f(8).alias("lon"), _f(7).alias("lat")).distinct()
     return near.withColumn("placemark", location_placemark(F.col("lon"), F.col("lat")))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
 # Greedy token up to the last comma, then the count digits; (?s) lets the token hold any character.
@@ -38,6 +39,12 @@ FROM token_tuples WHERE regexp_full_match(line, '\((?s:.*),[0-9]{1,18}\)')
 """
 
 
+MALFORMED_TOKEN_LINES_SQL = r"""
+SELECT file, line FROM token_tuples
+WHERE NOT coalesce(regexp_full_match(line, '\((?s:.*),[0-9]{1,18}\)'), false)
+"""
+
+
 def merge_token_counts(tuples: DataFrame) -> DataFrame:
     """Total count per token over all well-formed lines of all runs (token, n)."""
     parsed, _ = read_token_counts(tuples)
@@ -58,3 +65,8 @@ def read_token_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_token_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_token_counts(read_table(spark, tables_dir, "token_tuples"))
+
+
+def malformed_token_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the malformed lines with their file as a table under the checkpoint root and returns it."""
+    return stage(read_token_counts(read_table(spark, tables_dir, "token_tuples"))[1], "malformed_token_lines")
