@@ -170,8 +170,9 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ids of one task with their counts."""
     total = np.zeros(1, np.int64)
     for batch in batches:
-        for data in batch.column(0):
-            found = np.bincount(widen(data.as_py()))
+        rows = batch.column(0).to_pylist()
+        for i in range(0, len(rows), 256):
+            found = np.bincount(np.concatenate([widen(data) for data in rows[i : i + 256]]))
             if len(found) > len(total):
                 total = np.pad(total, (0, len(found) - len(total)))
             total[: len(found)] += found
