@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class Pieces:
         keys = sorted(self.pairs)
         self.pair_keys, self.merged = np.array([*keys, _WORD**2]), np.array([*(self.pairs[k] for k in keys), 0])
         single, plain = {i: bytes([b]) for b, i in self.bytes.items()}, set(plain)
-        self.output = [names[i].replace(SPACE, " ").encode() if i in plain else single.get(i, b"") for i in range(n)]
+        self.output = pa.array([names[i].replace(SPACE, " ").encode() if i in plain else single.get(i, b"") for i in range(n)], pa.binary())
         self.known: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
 
     def _dropped(self, variant: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
@@ -199,9 +200,10 @@ class Pieces:
             self._learn(variant, list(units - self.known[variant].keys()))
         return [b"".join([known[u] for v, stretch in parts for known in (self.known[v],) for u in stretch]) for parts in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The UTF-8 text of the ids."""
-        return b"".join([self.output[i] for i in ids])[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of every row's ids."""
+        parts = pa.ListArray.from_arrays(ids.offsets, self.output.take(ids.values))
+        return pa.array([text[1:] for text in pc.binary_join(parts, b"").to_pylist()], pa.binary()).cast(pa.string())
 
 
 _MODELS: dict[tuple[str, float, int], Pieces] = {}
@@ -238,8 +240,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             column = batch.column(len(rest))
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                texts = [output.decode(x) for x in column.slice(i, 500).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.binary()).cast(pa.string())], names=[*rest, "text"])
+                texts = output.decode(column.slice(i, 500))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], texts], names=[*rest, "text"])
 
     source = encoded.select(*rest, "pieces")
     schema = source.drop("pieces").withColumn("text", F.lit("")).schema

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -34,7 +35,7 @@ def test_dropout_varies_the_cuts_and_loses_nothing():
     plain, mild, strong = (ids_of(pieces.Pieces(MODEL, p, 5).encode(texts)) for p in (0.0, 0.1, 0.6))
     reader = pieces.Pieces(MODEL)
     for found in (plain, mild, strong):
-        assert [reader.decode(x).decode() for x in found] == texts
+        assert reader.decode(pa.array(found, pa.list_(pa.int32()))).to_pylist() == texts
     assert sum(map(len, plain)) < sum(map(len, mild)) < sum(map(len, strong))
     many = " understanding" * 500
     one_word = ids_of(pieces.Pieces(MODEL, 0.3, 5).encode([many]))[0]
