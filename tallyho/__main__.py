@@ -3,7 +3,10 @@
 Jobs: word-count, letter-frequency, find-tokens, max-temperature,
 min-temperature, offense-counts, assault-count-near, nearby-assault-kml,
 incident-placemarks-kml, placemarks-by-offense-kml, space-token-count,
-vocabulary-export, merge-token-counts, line-search (prints matching lines).
+vocabulary-export, merge-token-counts, malformed-token-lines, word-index,
+dedup-weather-readings, line-search (prints matching lines). The loads
+parse-weather-readings, parse-incidents and dedup-incident-load also write the
+lines they can't read to the folder given by --quarantine.
 """
 
 from __future__ import annotations
@@ -27,10 +30,21 @@ JOBS = {
     "placemarks-by-offense-kml": jobs.placemarks_by_offense_kml_job,
     "space-token-count": jobs.space_token_count_job,
     "vocabulary-export": jobs.vocabulary_export_job,
+}
+STRICT_JOBS = {"max-temperature", "min-temperature", "offense-counts", "assault-count-near", "nearby-assault-kml", "incident-placemarks-kml"}
+TEXT_INPUT_JOBS = set(JOBS)
+JOBS |= {
     "merge-token-counts": jobs.merge_token_counts_job,
+    "malformed-token-lines": jobs.malformed_token_lines_job,
+    "word-index": jobs.word_index_job,
+    "dedup-weather-readings": jobs.dedup_weather_readings_job,
+}
+QUARANTINE_JOBS = {
+    "parse-weather-readings": jobs.parse_weather_readings_job,
+    "parse-incidents": jobs.parse_incidents_job,
+    "dedup-incident-load": jobs.dedup_incident_load_job,
 }
-STRICT_JOBS = {"max-temperature", "min-temperature", "offense-counts", "assault-count-near"}
-TEXT_INPUT_JOBS = set(JOBS) - {"merge-token-counts"}
+JOBS |= QUARANTINE_JOBS
 
 
 def main(argv: list[str]) -> int:
@@ -43,7 +57,10 @@ def main(argv: list[str]) -> int:
     parser.add_argument("--single-file", action="store_true")
     parser.add_argument("--needle", default="fun")
     parser.add_argument("--shards", type=int, default=1)
+    parser.add_argument("--quarantine", help="folder for the lines that a load can't read")
     args = parser.parse_args(argv)
+    if args.job in QUARANTINE_JOBS and not args.quarantine:
+        parser.error(f"{args.job} needs --quarantine")
     spark = build_session("tallyho-" + args.job)
     if args.job == "line-search":
         for row in jobs.line_search_job(spark, args.input, args.output, fmt=args.format).toLocalIterator():
@@ -60,6 +77,8 @@ def main(argv: list[str]) -> int:
         kwargs["needle"] = args.needle
     if args.job == "incident-placemarks-kml":
         kwargs["shards"] = args.shards
+    if args.job in QUARANTINE_JOBS:
+        kwargs["quarantine_path"] = args.quarantine
     result = JOBS[args.job](spark, args.input, args.output, **kwargs)
     if args.job == "merge-token-counts":
         print(f"malformed lines: {result}")

@@ -9,18 +9,18 @@ line, lenient runs (the default) skip it. Run from the command line with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions import incidents as I
 from tallyho.functions import weather as W
-from tallyho.plans import incidents, text, token_counts, weather
+from tallyho.plans import incident_reports, incidents, text, text_index, token_counts, weather
 from tallyho.sinks.kml import write_kml
 from tallyho.sinks.text import write_key_values, write_lines, write_tuples
 from tallyho.sources.tables import read_lines
 
 
-def _fail_unless(ok, message: str, value) -> "F.Column":
+def _fail_unless(ok, message: str, value) -> Column:
     """A filter condition that is true for good rows and raises on the first bad one."""
     return F.coalesce(ok, F.lit(False)) | F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(value, F.lit(""))))
 
@@ -97,16 +97,21 @@ def assault_count_near_job(spark: SparkSession, input_path: str, output_path: st
     write_key_values(incidents.offense_count_near(lines, label), output_path, ["label", "n"])
 
 
-def nearby_assault_kml_job(spark: SparkSession, input_path: str, output_path: str, *, fmt: str = "parquet") -> None:
+def _stop_at(lines: DataFrame, bad: Column, strict: bool) -> DataFrame:
+    return lines.where(_fail_unless(~bad, "malformed incident line", F.col("line"))) if strict else lines
+
+
+def nearby_assault_kml_job(spark: SparkSession, input_path: str, output_path: str, *,
+                           strict: bool = False, fmt: str = "parquet") -> None:
     """One KML file named ``Crime Data``, placemarks in ascending text order."""
-    marks = incidents.placemarks_near(read_lines(spark, input_path, fmt))
+    marks = incidents.placemarks_near(_stop_at(read_lines(spark, input_path, fmt), incident_reports.stops_nearby_export(), strict))
     write_kml(marks, output_path, name="Crime Data", ordered=True)
 
 
 def incident_placemarks_kml_job(spark: SparkSession, input_path: str, output_path: str, *,
-                                shards: int = 1, fmt: str = "parquet") -> None:
+                                shards: int = 1, strict: bool = False, fmt: str = "parquet") -> None:
     """KML with an XML declaration, one placemark per record line, optionally sharded."""
-    marks = incidents.placemarks_all(read_lines(spark, input_path, fmt))
+    marks = incidents.placemarks_all(_stop_at(read_lines(spark, input_path, fmt), incident_reports.stops_full_export(), strict))
     write_kml(marks, output_path, xml_declaration=True, shards=shards)
 
 
@@ -136,6 +141,16 @@ def merge_token_counts_job(spark: SparkSession, input_path: str, output_path: st
     return token_counts.read_token_counts(tuples)[1].count()
 
 
+def malformed_token_lines_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The malformed lines of saved counts, with their file, as a Parquet table."""
+    token_counts.read_token_counts(spark.read.parquet(input_path))[1].write.parquet(output_path)
+
+
+def word_index_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """An index from words to files and lines, sorted by word."""
+    text_index.write_index(text_index.inverted_index(spark.read.parquet(input_path)), output_path)
+
+
 def parse_weather_readings_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> None:
     """Typed readings as a Parquet table; malformed lines with file and reason aside."""
     readings, quarantine = weather.parse_weather_readings(spark.read.parquet(input_path))

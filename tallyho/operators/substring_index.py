@@ -1,11 +1,10 @@
 """Matching many needles against many strings with an equi-join.
 
-A string contains a needle of length m exactly when one of its substrings of
-length m equals the needle. Each string is cut into its distinct substrings of
-every length some needle has, and those are joined on (length, text) with the
-needles. The work grows with the text times the number of distinct needle
-lengths, never with texts times needles, and no pair of string and needle is
-formed unless it matches. An empty needle is the one substring of length 0.
+Every needle has an anchor, its first characters, four at most. Each string is
+cut into its distinct substrings of the anchors' lengths, those are joined with
+the anchors, and ``contains`` confirms the matches. That takes at most five
+cuts of a string, however many needles and needle lengths there are. The anchor
+of an empty needle is the empty string, which every string has.
 """
 
 from __future__ import annotations
@@ -13,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ANCHOR_CHARS = 4
 
 
 def _substrings(text: Column, m: int) -> Column:
-    """Distinct substrings of ``text`` with ``m`` code points (one empty string for m = 0).
+    """Substrings of ``text`` with ``m`` code points (one empty string for m = 0).
 
-    One regular-expression pass per length: each match consumes one code point
-    and a look-ahead captures the ``m`` code points starting there, so the cost
-    is linear in the text for a given length. (Positional ``substring`` on UTF-8
-    text rescans from the start and would make long lines quadratic.)
+    One regular-expression pass: each match consumes one code point and a
+    look-ahead captures the ``m`` code points starting there, so the cost is
+    linear in the text. (Positional ``substring`` on UTF-8 text rescans from the
+    start and would make long lines quadratic.)
     """
     if m == 0:
         return F.array(F.lit(""))
-    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{m}}}))."), 1)
-    return F.array_distinct(windows)
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{m}}}))."), 1)
 
 
 def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str = "needle") -> DataFrame:
@@ -34,22 +33,12 @@ def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_co
     in ``text_col`` as a literal substring; null needles and texts never match.
 
     Each (text row, needle row) pair appears once however often the needle
-    occurs. The needle lengths are collected on the driver: there is one value
-    per distinct length, at most the longest needle.
+    occurs. The anchors' lengths, five values at most, are collected on the
+    driver so that no string is cut in vain.
     """
-    keyed = (
-        needles.where(F.col(needle_col).isNotNull())
-        .withColumn("_m", F.length(needle_col))
-        .withColumn("_s", F.col(needle_col))
-    )
-    lengths = sorted(r[0] for r in keyed.select("_m").distinct().collect()) or [0]
+    anchored = needles.where(F.col(needle_col).isNotNull()).withColumn("_anchor", F.substring(needle_col, 1, ANCHOR_CHARS))
+    lengths = sorted(r[0] for r in anchored.select(F.length("_anchor")).distinct().collect()) or [0]
     text = F.col(text_col)
-    cuts = F.array(*[F.struct(F.lit(m).alias("_m"), _substrings(text, m).alias("_subs")) for m in lengths])
-    exploded = (
-        texts.where(text.isNotNull())
-        .select("*", F.inline(cuts))
-        .select("*", F.explode("_subs").alias("_s"))
-        .drop("_subs")
-    )
-    joined = exploded.join(keyed, ["_m", "_s"])
-    return joined.drop("_m", "_s")
+    cuts = F.array_distinct(F.concat(*[_substrings(text, m) for m in lengths]))
+    cut = texts.where(text.isNotNull()).select("*", F.explode(cuts).alias("_anchor"))
+    return cut.join(anchored, "_anchor").where(text.contains(F.col(needle_col))).drop("_anchor")

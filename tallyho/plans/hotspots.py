@@ -9,6 +9,8 @@ input each iteration scans is bounded by the number of places, not records.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyho.functions import incidents as I
+from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
 DEFAULT_K = 8
@@ -43,15 +46,18 @@ def hotspot_kmeans(lines: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEE
     nearest to the centre), n_locations (distinct locations nearest to it) and
     mean_distance_ft (record-weighted mean distance of its records from it).
     Fewer rows come back when there are fewer distinct locations than ``k``,
-    none when there is no record.
+    none when there is no record. Centres that still move after ``max_iter``
+    iterations are returned with a warning.
     """
-    points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(weighted_locations(lines))
-    points = points.cache()
+    places = stage(weighted_locations(lines), "incident_hotspots")
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(places)
     spark = lines.sparkSession
     if points.limit(1).count() == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol_ft, weightCol="weight",
                    featuresCol="features", predictionCol="cluster").fit(points)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"the hot-spot centres were still moving after {max_iter} iterations", stacklevel=2)
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, centre_x double, centre_y double",

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.plans.text import distinct_lines, non_null_lines
+from tallyho.session import stage
 from tallyho.sources.tables import read_table
 
 GRAM = 3
@@ -101,7 +102,7 @@ def _labels(docs: DataFrame) -> DataFrame:
 
 def classify_languages(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Predicted language of every catalogued file without one that has a line (doc_id, lang)."""
-    grams = gram_counts(lines).cache()
+    grams = stage(gram_counts(lines), "language_grams")
     model, consts, vocab_grams = fit(grams, _labels(docs))
     unknown = docs.where(F.col("lang").isNull()).select("doc_id")
     targets = unknown.join(non_null_lines(lines).select("doc_id"), "doc_id", "left_semi")
@@ -111,7 +112,7 @@ def classify_languages(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def held_out_accuracy(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Accuracy on labelled files with doc_id divisible by five, training on the
     other labelled files (n_held_out, n_correct, accuracy)."""
-    grams = gram_counts(lines).cache()
+    grams = stage(gram_counts(lines), "language_grams")
     labels = _labels(docs)
     held = F.col("doc_id") % HOLD_OUT_DIVISOR == 0
     model, consts, vocab_grams = fit(grams, labels.where(~held))

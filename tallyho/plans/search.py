@@ -3,7 +3,7 @@
 Input: ``text_lines`` and ``search_terms`` (term_id, needle, submitted_at).
 Terms with a null needle match nothing; terms with equal needles are answered
 separately. Matching uses :mod:`tallyho.operators.substring_index`, an
-equi-join on substrings, so the cost does not multiply lines by terms.
+equi-join on short substrings, so the cost does not multiply lines by terms.
 """
 
 from __future__ import annotations
@@ -44,12 +44,10 @@ def multi_line_search(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term, every text_lines row containing its needle case-sensitively
     (term_id, doc_id, line_no); repeated rows are kept.
 
-    Distinct line texts are matched first and the matches joined back to the
-    rows on the line text, so a text repeated many times is cut only once.
+    Each row is matched where it is read, so no line is shuffled.
     """
-    rows = lines.where(F.col("line").isNotNull())
-    matched = match_needles(rows.select("line").distinct(), "line", terms.select("term_id", "needle"))
-    return rows.join(matched.select("line", "term_id"), "line").select("term_id", "doc_id", "line_no")
+    matched = match_needles(lines.select("doc_id", "line_no", "line"), "line", terms.select("term_id", "needle"))
+    return matched.select("term_id", "doc_id", "line_no")
 
 
 MULTI_LINE_SEARCH_SQL = r"""
@@ -62,9 +60,8 @@ FROM text_lines l JOIN search_terms t
 def search_match_counts(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term, the number of non-null lines containing its needle, zero included
     (term_id, needle, n_lines)."""
-    texts = lines.where(F.col("line").isNotNull()).groupBy("line").agg(F.count(F.lit(1)).alias("_copies"))
-    matched = match_needles(texts, "line", terms.select("term_id", "needle"))
-    counts = matched.groupBy("term_id").agg(F.sum("_copies").alias("n_lines"))
+    matched = match_needles(lines.select("line"), "line", terms.select("term_id", "needle"))
+    counts = matched.groupBy("term_id").agg(F.count(F.lit(1)).alias("n_lines"))
     return terms.select("term_id", "needle").join(counts, "term_id", "left").select(
         "term_id", "needle", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines")
     )

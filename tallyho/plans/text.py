@@ -403,13 +403,17 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 100_000) -> DataFrame:
     """Estimated ``k`` most frequent whitespace tokens (word, n_est) in one pass.
 
-    ``approx_top_k`` keeps a frequent-items sketch of at most
-    ``max_items_tracked`` counters per task; sketches merge across tasks. The
+    Each task keeps a frequent-items sketch of at most ``max_items_tracked``
+    counters. The sketches of 256 tasks at a time are merged side by side
+    before the last task merges those, so it never receives them all. The
     error of each estimate is a small multiple of N / ``max_items_tracked``
     (N the number of tokens), far below 0.1 % of N at the default size.
     """
     tokens = _explode(lines, whitespace_tokens("line"), "word")
-    top = tokens.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
+    merged = tokens.groupBy(F.floor(F.spark_partition_id() / 256).alias("tasks")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {int(max_items_tracked)})").alias("sketch")
+    )
+    top = merged.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {int(max_items_tracked)}), {int(k)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("word"), F.col("count").cast("double").alias("n_est")
     )

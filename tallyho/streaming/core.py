@@ -12,6 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Appended Parquet files of a table as a stream, oldest files first.
 
@@ -54,12 +58,21 @@ def run(query: StreamingQuery) -> None:
 def start(df: DataFrame, checkpoint: str, *, once: bool = True, output_mode: str = "append",
           path: str | None = None, for_each_batch: Callable[[DataFrame, int], None] | None = None,
           processing_time: str = "10 seconds") -> StreamingQuery:
-    """Start ``df`` to a Parquet folder (``path``) or a ``for_each_batch`` function."""
+    """Start ``df`` to a Parquet folder (``path``) or a ``for_each_batch`` function.
+
+    Running aggregates are kept in RocksDB, on the executors' disks instead of
+    in their heap, as they grow with the number of keys.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time)
-    if for_each_batch is not None:
-        return writer.foreachBatch(for_each_batch).start()
-    return writer.format("parquet").start(path)
+    writer = writer.format("parquet").option("path", path) if for_each_batch is None else writer.foreachBatch(for_each_batch)
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE_CONF, before)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:

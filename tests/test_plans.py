@@ -62,3 +62,10 @@ def test_nearest_of_many_centres_with_a_far_point(spark):
     for r in got:
         far = {c: math.sqrt((0.3048 * (r.x - x)) ** 2 + (0.3048 * (r.y - y)) ** 2) for c, x, y in centres}
         assert r.distance_m == min(far.values()) and far[r.centre_id] == r.distance_m
+
+
+def test_searches_shuffle_no_line(spark):
+    for q in (search.multi_line_search_query, search.search_match_counts_query):
+        plan = q(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        shuffled = [row for row in plan.splitlines() if "hashpartitioning" in row]
+        assert not any("line#" in row or "_anchor" in row for row in shuffled), q.__name__
