@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["text_docs", "text_lines", "token_tuples", "stations", "weather_lines",
+TABLES = ["text_docs", "text_lines", "token_tuples", "stations", "weather_lines", "hourly_weather_lines",
           "incident_lines", "sites", "search_terms"]
 
 

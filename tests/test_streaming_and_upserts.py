@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from tallyho.functions.incidents import records as incident_records
 from tallyho.plans import text, upserts, weather
 from tallyho.sinks.versioned import VersionedTable, time_windows
-from tallyho.streaming import jobs
+from tallyho.streaming import gap_fill, jobs
 from tests.conftest import data_dir
-from tests.helpers import norm_rows, rows
+from tests.helpers import duck, norm_rows, rows
 
 
-def split_into_files(spark, table, out_dir, column, n):
-    """Write ``table`` as ``n`` files ordered by ``column`` into ``out_dir``."""
+def arrivals(spark, table, out_dir, column, n):
+    """Write ``table`` as ``n`` files ordered by ``column`` into ``out_dir``, pausing after each."""
     df = spark.read.parquet(table)
     edges = time_windows(df, column, n)
     for i, (lo, hi) in enumerate(edges):
         part = df.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
         part.coalesce(1).write.parquet(f"{out_dir}/batch-{i:03d}")
+        yield i
 
 
 def test_word_count_stream_survives_restart(spark, scratch):
@@ -38,10 +39,10 @@ def test_word_count_stream_survives_restart(spark, scratch):
 
 def test_yearly_extremes_stream_in_arrival_order(spark, scratch):
     tables = data_dir("sf0.01")
-    split_into_files(spark, tables + "/weather_lines.parquet", scratch + "/src", "ingested_at", 5)
     root = scratch + "/state"
-    for q in jobs.start_yearly_extremes(spark, scratch + "/src", root):
-        q.awaitTermination()
+    for _ in arrivals(spark, tables + "/weather_lines.parquet", scratch + "/src", "ingested_at", 5):
+        for q in jobs.start_yearly_extremes(spark, scratch + "/src", root):
+            q.awaitTermination()
     expected = weather.yearly_temperature_range(spark.read.parquet(tables + "/weather_lines.parquet"))
     expected = expected.select("year", "max_temperature", "min_temperature")
     assert norm_rows(rows(jobs.yearly_extremes_result(spark, root))) == norm_rows(rows(expected))
@@ -49,10 +50,10 @@ def test_yearly_extremes_stream_in_arrival_order(spark, scratch):
 
 def test_alerts_are_emitted_once_across_batches(spark, scratch):
     tables = data_dir("sf0.01")
-    split_into_files(spark, tables + "/incident_lines.parquet", scratch + "/src", "received_at", 4)
     root = scratch + "/state"
-    for q in jobs.start_nearby_assault_alerts(spark, scratch + "/src", root):
-        q.awaitTermination()
+    for _ in arrivals(spark, tables + "/incident_lines.parquet", scratch + "/src", "received_at", 4):
+        for q in jobs.start_nearby_assault_alerts(spark, scratch + "/src", root):
+            q.awaitTermination()
     got = jobs.nearby_assault_alerts_result(spark, root)
     assert got.count() == got.select("line").distinct().count()
     batch = jobs.streaming_nearby_assault_alerts(spark, tables)
@@ -106,15 +107,24 @@ def test_upsert_takes_any_windows_and_later_files(spark, scratch):
 
 def test_hourly_counts_hold_every_record_however_it_arrives(spark, scratch):
     tables = data_dir("sf0.01")
-    split_into_files(spark, tables + "/incident_lines.parquet", scratch + "/src", "received_at", 4)
     root = scratch + "/state"
-    for arrived in (2, 4):
-        for i in range(arrived - 2, arrived):
-            spark.read.parquet(f"{scratch}/src/batch-{i:03d}").write.parquet(f"{scratch}/landed/{i}")
-        for q in jobs.start_incident_hourly_counts(spark, scratch + "/landed", root):
+    for _ in arrivals(spark, tables + "/incident_lines.parquet", scratch + "/src", "received_at", 4):
+        for q in jobs.start_incident_hourly_counts(spark, scratch + "/src", root):
             q.awaitTermination()
     got = jobs.incident_hourly_counts_result(spark, root)
     assert norm_rows(rows(got)) == norm_rows(rows(jobs.streaming_incident_hourly_counts(spark, tables)))
     total = got.agg(F.sum(F.col("n") + F.col("n_late")), F.sum("n_late"), F.count_if("closed"), F.count("*")).first()
     records = incident_records(spark.read.parquet(tables + "/incident_lines.parquet")).where("reported_at is not null")
     assert total[0] == records.count() and total[1] > 0 and 0 < total[2] <= total[3]
+
+
+def test_gap_filled_series_follows_late_readings(spark, scratch):
+    table = data_dir("sf0.001") + "/hourly_weather_lines.parquet"
+    lines = spark.read.parquet(table)
+    root = scratch + "/state"
+    for i in range(3):
+        lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i).unionByName(lines.limit(50)).write.parquet(f"{scratch}/src/{i}")
+        for q in gap_fill.start_gap_fill(spark, scratch + "/src", root):
+            q.awaitTermination()
+    expected = duck(data_dir("sf0.001")).execute(gap_fill.GAP_FILL_SQL).fetchall()
+    assert norm_rows(rows(gap_fill.gap_fill_result(spark, root))) == norm_rows(expected)
