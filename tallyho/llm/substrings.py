@@ -8,7 +8,7 @@ length would shuffle every word many times over. Instead:
    in it (winnowing). Equal windows pick equal anchors, and neighbouring
    windows mostly pick the same one, so a few anchors stand for all windows.
 2. Join. Anchors with equal hashes meet in one task.
-3. Extend. An anchor brings short hashes of the windows that picked it, those
+3. Extend. An anchor brings the hashes of the windows that picked it, those
    that reach further to its left and to its right. Equal ones are the places
    where both texts go on alike; joined together they are the maximal repeats.
 
@@ -108,7 +108,7 @@ def _anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray] | None:
     decided = _repeated(stretch)
     _, lead = np.unique(stretch, return_index=True)
     sent = np.sort(np.concatenate([np.flatnonzero(~decided), lead[decided[lead]]]))
-    windows = words.hashes(starts, starts + length) >> _U32
+    windows = words.hashes(starts, starts + length)
     taken = np.repeat(np.isin(np.arange(len(first)), sent, assume_unique=True), count)
     known = np.flatnonzero(decided)
     # Decided stretches that follow each other in a text become one row.
@@ -128,7 +128,7 @@ def _anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray] | None:
         strict=True,
     )
     names = ("doc", "start", "count", "offset", "known", "seed", "listed")
-    return dict(zip(names, (np.concatenate(x) for x in sides), strict=True)) | {"windows": windows[taken].astype(np.uint32)}
+    return dict(zip(names, (np.concatenate(x) for x in sides), strict=True)) | {"windows": windows[taken]}
 
 
 def _meet(table: pa.Table, length: int) -> pa.RecordBatch:
@@ -137,7 +137,7 @@ def _meet(table: pa.Table, length: int) -> pa.RecordBatch:
     seed, place, count = col("seed").view(np.uint64), col("place"), col("count").astype(np.int64)
     data = pa.concat_arrays(table.column("windows").chunks) if table.num_rows else pa.array([], pa.binary())
     offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1].astype(np.int64)
-    listed = np.diff(offsets) // 4
+    listed = np.diff(offsets) // 8
     start, offset, known = place >> 20, (place >> 1) & ((1 << 19) - 1), (place & 1).astype(bool)
     alone = np.ones(len(seed), bool)
     same = seed[1:] == seed[:-1]
@@ -147,7 +147,7 @@ def _meet(table: pa.Table, length: int) -> pa.RecordBatch:
     row = np.repeat(rows, listed[rows])
     step = np.arange(len(row)) - np.repeat(np.cumsum(listed[rows]) - listed[rows], listed[rows])
     values = np.frombuffer(data.buffers()[2] or b"", np.uint8)
-    check = values[: len(values) // 4 * 4].view(np.uint32)[offsets[row] // 4 + step].astype(np.uint64)
+    check = values[: len(values) // 8 * 8].view(np.uint64)[offsets[row] // 8 + step]
     keys = _mix(seed[row] + _mix((offset[row] - step + length).astype(np.uint64))) ^ _mix(check)
     # A stretch known to repeat stands for two places.
     repeated = _repeated(np.concatenate([keys, keys[known[row]]]))[: len(keys)] & ~known[row]
@@ -179,7 +179,7 @@ def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
                 if found is None:
                     continue
                 at = pa.array(found["doc"])
-                offsets = np.concatenate([[0], np.cumsum(found["listed"]) * 4]).astype(np.int32)
+                offsets = np.concatenate([[0], np.cumsum(found["listed"]) * 8]).astype(np.int32)
                 windows = pa.Array.from_buffers(
                     pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(found["windows"])]
                 )

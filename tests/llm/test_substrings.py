@@ -60,6 +60,13 @@ def test_rows_that_share_or_lack_an_id(spark):
     assert len(got) == 4
 
 
+def test_windows_whose_hashes_are_half_alike_are_told_apart(spark):
+    # Made-up words; the hashes of each two texts agree in their upper 32 bits.
+    shared = " ".join(f"shared{i}" for i in range(34))
+    texts = [f"own{i} {shared}" for i in (7519, 175080, 75237, 193787, 22302, 155564)]
+    assert sorted(r.text for r in substrings.remove_repeats(documents(spark, texts)).collect()) == sorted(texts)
+
+
 def test_query_digest_and_empty_table(spark, scratch):
     texts = made_up_texts()
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
