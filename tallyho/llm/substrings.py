@@ -1,20 +1,19 @@
-"""Removal of passages that occur more than once, by seed and extend.
+"""Removal of passages that occur more than once, by sorted window hashes.
 
 A passage counts as repeated if ``length`` consecutive words of it also start
-anywhere else, in the same document or another. Comparing all windows of that
-length would shuffle every word many times over. Instead:
-
-1. Seeds. Each window picks one anchor, the word 8-gram with the smallest hash
-   in it (winnowing). Equal windows pick equal anchors, and neighbouring
-   windows mostly pick the same one, so a few anchors stand for all windows.
-2. Join. Anchors with equal hashes meet in one task.
-3. Extend. An anchor brings the hashes of the windows that picked it, those
-   that reach further to its left and to its right. Equal ones are the places
-   where both texts go on alike; joined together they are the maximal repeats.
-
-Stretches that repeat within the texts one task holds are decided there, and
-only one of them goes on to meet the other tasks. A passage that a third of all
-documents share therefore sends one row per slice of input, not one per copy.
+anywhere else, in the same document or another. So every window of that many
+words has to meet all its equals:
+
+1. Texts are hashed in slices of a few megabytes. A window that a slice holds
+   several times is marked there, and only one of its copies goes on.
+2. A second hash of the window deals it to a bucket. A slice sends each bucket
+   one row with the packed hashes, eight bytes a window, and their places.
+3. Each bucket sorts its hashes; those found more than once go back to their
+   slices, which join neighbouring windows to runs.
+
+Windows are dealt by all their words. The words around a passage that a third
+of all documents share are thus spread over all buckets, and the passage itself
+sends one hash per window and slice, not one per copy.
 """
 
 from __future__ import annotations
@@ -31,13 +30,12 @@ from pyspark.sql import functions as F
 from tallyho.llm.texts import as_bytes, read_documents, text_key, text_slices
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-ANCHOR_WORDS = 8
-# Rows of anchors looked at together in a task; the anchors of one hash are never parted.
-MEETING_ROWS = 200_000
+# Mean bytes of text whose windows meet in one bucket, and the fewest buckets.
+BUCKET_BYTES = 32 << 20
+LEAST_BUCKETS = 1024
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_PLACE = np.uint64((1 << 30) - 1)
+# One base for the hash that is compared, one for the hash that picks the bucket.
+_BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _U32 = np.uint64(32)
 
 
@@ -47,120 +45,89 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U32)
 
 
-class _Words:
-    """Hashes of any run of words in a list of texts."""
+def _window_hashes(words: np.ndarray, length: int, base: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive words, from the hashes of the words."""
+    powers = np.cumprod(np.full(len(words), base, np.uint64))
+    inverse = np.cumprod(np.full(len(words) - length + 1, pow(base, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+    return _mix((sums[length:] - sums[:-length]) * inverse)
 
-    def __init__(self, texts: list[bytes]):
-        words = [t.split() for t in texts]
-        self.counts = np.array([len(w) for w in words], np.int64)
-        n = int(self.counts.sum())
-        digest = xxhash.xxh64_intdigest
-        hashes = np.fromiter((digest(w) for text in words for w in text), np.uint64, n)
-        powers = np.cumprod(np.full(n + 1, _BASE, np.uint64))
-        self._inverse = np.cumprod(np.full(n + 1, _INVERSE, np.uint64))
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:n])])
-        self.ends = np.cumsum(self.counts)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+def _pack(places: np.ndarray) -> bytes:
+    """Ascending places as steps of two bytes, or four where one is too long."""
+    steps = np.diff(places, prepend=0)
+    return b"\2" + steps.astype("<u2").tobytes() if steps.max(initial=0) < 1 << 16 else b"\4" + steps.astype("<u4").tobytes()
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` consecutive values."""
-    size, out = 1, values
-    while 2 * size <= width:
-        out, size = np.minimum(out[:-size], out[size:]), 2 * size
-    return np.minimum(out[: len(out) - (width - size)], out[width - size :])
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, f"<u{data[0]}", offset=1), dtype=np.int64)
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
-    """Which keys occur more than once."""
-    order = np.argsort(keys, kind="stable")
-    same = keys[order[1:]] == keys[order[:-1]]
-    out = np.zeros(len(keys), bool)
-    out[order[1:][same]] = True
-    out[order[:-1][same]] = True
-    return out
-
-
-def _anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray] | None:
-    """Rows of one slice of texts: its anchors, and the stretches it decides itself.
-
-    A row says which ``count`` windows, from word ``start`` of text ``doc`` on,
-    picked the anchor ``seed``, which begins ``offset`` words after ``start``.
-    """
-    words = _Words(texts)
-    n = int(words.counts.sum())
+def _windows(texts: list[bytes], length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes, bytes]]]:
+    """Where each text's words end, the places of windows that repeat within the texts, and (bucket, hashes, places) of all distinct ones."""
+    words = [t.split() for t in texts]
+    ends = np.cumsum([len(w) for w in words])
+    n = int(ends[-1])
     if n < length:
-        return None
-    seeds = words.hashes(np.arange(n - ANCHOR_WORDS + 1), np.arange(ANCHOR_WORDS, n + 1))
-    order = (seeds & ~_PLACE) | np.arange(len(seeds), dtype=np.uint64)
-    picked = (_smallest(order, length - ANCHOR_WORDS + 1) & _PLACE).astype(np.int64)
-    doc = np.repeat(np.arange(len(texts)), words.counts)
-    starts = np.flatnonzero(words.ends[doc[: len(picked)]] - np.arange(len(picked)) >= length)
-    if not len(starts):
-        return None
-    picked = picked[starts]
-    first = np.flatnonzero(np.diff(picked, prepend=-1))
-    count = np.diff(np.append(first, len(starts)))
-    begin, anchor = starts[first], picked[first]
-    stretch = words.hashes(begin, begin + count - 1 + length) ^ _mix((anchor - begin).astype(np.uint64))
-    decided = _repeated(stretch)
-    _, lead = np.unique(stretch, return_index=True)
-    sent = np.sort(np.concatenate([np.flatnonzero(~decided), lead[decided[lead]]]))
-    windows = words.hashes(starts, starts + length)
-    taken = np.repeat(np.isin(np.arange(len(first)), sent, assume_unique=True), count)
-    known = np.flatnonzero(decided)
-    # Decided stretches that follow each other in a text become one row.
-    joined = np.flatnonzero(
-        np.concatenate([[True], (begin[known][1:] != begin[known][:-1] + count[known][:-1]) | (doc[begin[known]][1:] != doc[begin[known]][:-1])])
-    ) if len(known) else known
-    total = np.add.reduceat(count[known], joined) if len(known) else known
-    origin = words.ends - words.counts
-
-    def rows(begin: np.ndarray, *rest: np.ndarray) -> tuple[np.ndarray, ...]:
-        return doc[begin], begin - origin[doc[begin]], *rest
-
-    none = np.zeros(len(joined), np.int64)
-    sides = zip(
-        rows(begin[sent], count[sent], (anchor - begin)[sent], decided[sent], seeds[anchor[sent]], count[sent]),
-        rows(begin[known][joined], total, none, none.astype(bool), _mix(stretch[known][joined] + begin[known][joined].astype(np.uint64)), none),
-        strict=True,
-    )
-    names = ("doc", "start", "count", "offset", "known", "seed", "listed")
-    return dict(zip(names, (np.concatenate(x) for x in sides), strict=True)) | {"windows": windows[taken]}
-
-
-def _meet(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of repeated words among anchors that are complete for their seeds."""
-    col = lambda name: table.column(name).to_numpy()
-    seed, place, count = col("seed").view(np.uint64), col("place"), col("count").astype(np.int64)
-    data = pa.concat_arrays(table.column("windows").chunks) if table.num_rows else pa.array([], pa.binary())
-    offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1].astype(np.int64)
-    listed = np.diff(offsets) // 8
-    start, offset, known = place >> 20, (place >> 1) & ((1 << 19) - 1), (place & 1).astype(bool)
-    alone = np.ones(len(seed), bool)
-    same = seed[1:] == seed[:-1]
-    alone[1:][same] = False
-    alone[:-1][same] = False
-    rows = np.flatnonzero((listed > 0) & ~alone)
-    row = np.repeat(rows, listed[rows])
-    step = np.arange(len(row)) - np.repeat(np.cumsum(listed[rows]) - listed[rows], listed[rows])
-    values = np.frombuffer(data.buffers()[2] or b"", np.uint8)
-    check = values[: len(values) // 8 * 8].view(np.uint64)[offsets[row] // 8 + step]
-    keys = _mix(seed[row] + _mix((offset[row] - step + length).astype(np.uint64))) ^ _mix(check)
-    # A stretch known to repeat stands for two places.
-    repeated = _repeated(np.concatenate([keys, keys[known[row]]]))[: len(keys)] & ~known[row]
-    row, step = row[repeated], step[repeated]
-    first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1)])) if len(row) else row
-    size = np.diff(np.append(first, len(row))) if len(row) else row
-    decided = np.flatnonzero(listed == 0)
-    at = np.concatenate([row[first], decided])
-    begin = np.concatenate([start[row[first]] + step[first], start[decided]])
-    end = begin + np.concatenate([size, count[decided]]) - 1 + length
-    keep = table.select(["doc_id", "text_key"]).take(pa.array(at)).combine_chunks()
-    arrays = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in keep.columns]
-    return pa.RecordBatch.from_arrays([*arrays, pa.array(begin << 32 | end)], names=["doc_id", "text_key", "span"])
+        return ends, np.empty(0, np.int64), []
+    digest = xxhash.xxh64_intdigest
+    hashed = np.fromiter((digest(w) for text in words for w in text), np.uint64, n)
+    left = np.repeat(ends, np.diff(ends, prepend=0))[: n - length + 1] - np.arange(n - length + 1)
+    places = np.flatnonzero(left >= length)
+    values = _window_hashes(hashed, length, _BASES[0])[places]
+    bucket = (_window_hashes(_mix(hashed), length, _BASES[1])[places] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(values, kind="stable")
+    same = (values[order[1:]] == values[order[:-1]]) & (bucket[order[1:]] == bucket[order[:-1]])
+    later, repeated = np.zeros(len(places), bool), np.zeros(len(places), bool)
+    later[order[1:][same]] = True
+    repeated[order[:-1][same]] = True
+    sent = np.flatnonzero(~later)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    first = np.flatnonzero(np.diff(bucket[sent], prepend=-1))
+    rows = [
+        (int(bucket[sent[a]]), values[sent[a:b]].tobytes(), _pack(places[sent[a:b]]))
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(sent)], strict=True)
+    ]
+    return ends, places[later | repeated], rows
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """The rows of one bucket with the places of those windows alone that several rows hold."""
+    hashes = table.column("hashes").to_pylist()
+    values = np.frombuffer(b"".join(h or b"" for h in hashes), np.uint64)
+    ordered = np.sort(values)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    at = np.minimum(np.searchsorted(twice, values), max(0, len(twice) - 1))
+    found = twice[at] == values if len(twice) else np.zeros(len(values), bool)
+    ends = np.cumsum([len(h or b"") // 8 for h in hashes])
+    kept, places = [], []
+    for i, (h, data, end) in enumerate(zip(hashes, table.column("places").to_pylist(), ends.tolist(), strict=True)):
+        if h is None:
+            kept.append(i)
+            places.append(data)
+        elif (mask := found[end - len(h) // 8 : end]).any():
+            kept.append(i)
+            places.append(_pack(_unpack(data)[mask]))
+    rest = table.select(["slice", "doc_ids", "text_keys", "ends"]).take(pa.array(kept, pa.int64()))
+    return rest.add_column(1, "places", pa.array(places, pa.binary()))
+
+
+def _runs(table: pa.Table, length: int) -> pa.Table:
+    """Runs of repeated words in the documents of one slice."""
+    docs = table.filter(table.column("ends").is_valid()).slice(0, 1)
+    if not docs.num_rows:
+        raise RuntimeError("the documents came in another order when a lost task ran again; write them to a table first")
+    ends = np.array(docs.column("ends")[0].as_py(), np.int64)
+    places = np.unique(np.concatenate([_unpack(data) for data in table.column("places").to_pylist()]))
+    doc = np.searchsorted(ends, places, "right")
+    first = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(doc, prepend=-1) != 0))
+    last = np.append(first[1:], len(places))[: len(first)] - 1
+    owner = doc[first]
+    origin = np.concatenate([[0], ends])[owner]
+    span = (places[first] - origin) << 32 | (places[last] - origin + length)
+    at = pa.array(owner)
+    ids, keys = (docs.column(c).combine_chunks().flatten().take(at) for c in ("doc_ids", "text_keys"))
+    return pa.table({"doc_id": ids, "text_key": keys, "span": pa.array(span, pa.int64())})
 
 
 def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -169,50 +136,38 @@ def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     One row (doc_id, text_key, span) for each run; span is the first word's
     index times 2**32 plus the index after the last word. Runs may overlap.
     """
-    if length < ANCHOR_WORDS:
-        raise ValueError(f"length must be at least {ANCHOR_WORDS} words")
+    if length < 1:
+        raise ValueError("length must be at least one word")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["bucket", "slice", "hashes", "places", "doc_ids", "text_keys", "ends"]
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 2):
-                found = _anchors(as_bytes(part.column(2)), length)
-                if found is None:
+                ends, repeated, rows = _windows(as_bytes(part.column(2)), length, buckets)
+                if not rows:
                     continue
-                at = pa.array(found["doc"])
-                offsets = np.concatenate([[0], np.cumsum(found["listed"]) * 8]).astype(np.int32)
-                windows = pa.Array.from_buffers(
-                    pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(found["windows"])]
+                # Slices of equal documents may share a name, as they repeat in equal places.
+                name = xxhash.xxh64_intdigest(repr((part.column(0).to_pylist(), part.column(1).to_pylist()))) - (1 << 63)
+                own = [pa.array([x], pa.list_(kind)) for x, kind in (
+                    (part.column(0).to_pylist(), part.schema.field(0).type), (part.column(1).to_pylist(), pa.int64()), (ends.tolist(), pa.int64())
+                )]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name % buckets]), pa.array([name]), pa.array([None], pa.binary()), pa.array([_pack(repeated)]), *own], names=names
                 )
-                place = found["start"] << 20 | found["offset"] << 1 | found["known"]
+                bucket, hashes, places = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(at), part.column(1).take(at), pa.array(found["seed"].view(np.int64)),
-                     pa.array(place), pa.array(found["count"].astype(np.int64)), windows],
-                    names=["doc_id", "text_key", "seed", "place", "count", "windows"],
+                    [pa.array(bucket), pa.array([name] * len(rows)), pa.array(hashes), pa.array(places), *(pa.nulls(len(rows), x.type) for x in own)],
+                    names=names,
                 )
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) < MEETING_ROWS:
-                continue
-            table = pa.Table.from_batches(held)
-            seed = table.column("seed").to_numpy()
-            cut = int(np.searchsorted(seed, seed[-1]))
-            if cut:
-                yield _meet(table.slice(0, cut), length)
-                held = table.slice(cut).to_batches()
-        if held:
-            yield _meet(pa.Table.from_batches(held), length)
-
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    anchors = keyed.mapInArrow(
-        seeds, f"doc_id {id_type}, text_key long, seed long, place long, count long, windows binary"
-    )
-    return anchors.repartition("seed").sortWithinPartitions("seed").mapInArrow(
-        meet, f"doc_id {id_type}, text_key long, span long"
-    )
+    lists = f"doc_ids array<{id_type}>, text_keys array<long>, ends array<long>"
+    dealt = keyed.mapInArrow(deal, f"bucket long, slice long, hashes binary, places binary, {lists}")
+    met = dealt.groupBy("bucket").applyInArrow(_meet, f"slice long, places binary, {lists}")
+    return met.groupBy("slice").applyInArrow(lambda table: _runs(table, length), f"doc_id {id_type}, text_key long, span long")
 
 
 def _cut(text: bytes, spans: list[int]) -> tuple[bytes, int]:

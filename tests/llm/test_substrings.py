@@ -37,8 +37,8 @@ def made_up_texts():
 
 def test_removes_what_brute_force_removes(spark, monkeypatch):
     texts = made_up_texts()
-    for partitions, rows in ((1, 200_000), (40, 5)):
-        monkeypatch.setattr(substrings, "MEETING_ROWS", rows)
+    for partitions, buckets in ((1, 1024), (40, 5)):
+        monkeypatch.setattr(substrings, "LEAST_BUCKETS", buckets)
         docs = documents(spark, texts).repartition(partitions).withColumn("spans", F.lit("own column"))
         cleaned = substrings._cleaned(docs, 35)
         assert cleaned.select("doc.*").schema.names == docs.columns
@@ -67,6 +67,20 @@ def test_windows_whose_hashes_are_half_alike_are_told_apart(spark):
     assert sorted(r.text for r in substrings.remove_repeats(documents(spark, texts)).collect()) == sorted(texts)
 
 
+def test_copies_of_a_passage_spread_over_all_buckets():
+    rng = random.Random(4)
+    shared = prose(rng, 60)
+    own = lambda: " ".join(f"own{rng.getrandbits(60)}" for _ in range(40))
+    slices = [[f"{own()} {shared} {own()}".encode() for _ in range(200)] for _ in range(2)]
+    rows = [row for texts in slices for row in substrings._windows(texts, 35, 64)[2]]
+    sizes = Counter()
+    for bucket, hashes, _ in rows:
+        sizes[bucket] += len(hashes) // 8
+    assert len(sizes) == 64 and max(sizes.values()) < 1.3 * sum(sizes.values()) / 64
+    hashes = Counter(h[i : i + 8] for _, h, _ in rows for i in range(0, len(h), 8))
+    assert sorted(n for n in hashes.values() if n > 1) == [2] * 26
+
+
 def test_query_digest_and_empty_table(spark, scratch):
     texts = made_up_texts()
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
