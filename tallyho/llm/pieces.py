@@ -4,14 +4,16 @@ A text starts as single characters. An agenda holds the pairs of neighbours
 that form a piece of the model; the best is merged, its new neighbours join the
 agenda, and so on until it is empty. With merge-dropout a candidate is passed
 over for good with some probability, so a model trained on the ids sees one
-word cut in different ways. Chance is a hash of the seed, the variant, the place
-and the piece: the same input always gives the same ids, also when a lost task
-runs again. Whatever the cut, the ids decode to exactly the text.
-
-Pieces never reach from one word into the next, so words are cut one by one.
-Every stretch of a text draws one of ``VARIANTS`` variants; a worker remembers
-the cuts of a word for each variant. The agendas of all new short words of a batch are
-worked off side by side in numpy, those of long ones each with a heap.
+word cut in different ways. Chance is a hash of the seed, the text, the word's
+place in it and the candidate's number: the same input always gives the same
+ids, also when a lost task runs again, and every occurrence of a word draws for
+itself. Whatever the cut, the ids decode to exactly the text.
+
+Pieces never reach from one word into the next, so words are cut one by one. A
+cut follows from the word and the numbers of the candidates passed over; a worker
+remembers it under these, in a tree for each short word that leads from one
+number passed over to the next. The agendas of all cuts that a batch still lacks are
+worked off side by side in numpy, those of long words each with a heap.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +37,19 @@ from tallyho.llm.texts import map_texts, read_documents
 SPACE = "▁"
 # Runs of spaces with the word after them; a line feed is in no piece with other characters.
 UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-VARIANTS = 4
-# Words that share a variant; odd, so that the next stretch has another.
-STRETCH = 101
 DROPOUT = 0.1
 # Longest word whose agenda is a row of the common table.
 ROW_CHARS = 48
 ROWS = 20_000
-KNOWN_UNITS = 1_200_000
+# Cuts that a worker remembers, and words looked up together.
+KNOWN_CUTS = 700_000
+LOOKUP_WORDS = 1 << 18
 
 _NEVER = np.uint64(2**64 - 1)
 _WORD = 1 << 21
+# More than the candidates of any word in the common table, which are under three a character.
+_CANDIDATES = 1 << 8
+_FAR = 1 << 40
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -65,7 +70,7 @@ class Pieces:
         self.bytes = {int(names[i][1:-1], 16): i for i in range(n) if model.is_byte(i)}
         if len(self.bytes) < 256 or any(SPACE in names[i].lstrip(SPACE) or ("\n" in names[i] and len(names[i]) > 1) for i in plain):
             raise ValueError("the model needs all byte pieces, and none that reach across words or lines")
-        self.seed, self.limit, self.variants = seed, np.uint64(int(dropout * 2**53)), VARIANTS if dropout else 1
+        self.seed, self.dropout = seed, dropout
         ids = {names[i]: i for i in plain}
         self.chars = np.arange(n, n + 0x110000)
         for name, i in ids.items():
@@ -81,14 +86,49 @@ class Pieces:
         self.pair_keys, self.merged = np.array([*keys, _WORD**2]), np.array([*(self.pairs[k] for k in keys), 0])
         single, plain = {i: bytes([b]) for b, i in self.bytes.items()}, set(plain)
         self.output = pa.array([names[i].replace(SPACE, " ").encode() if i in plain else single.get(i, b"") for i in range(n)], pa.binary())
-        self.known: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts the tree of cuts anew. A node stands for a word and the candidates passed over so far."""
+        self.roots: dict[str, int] = {}
+        self.children: dict[int, int] = {}
+        self.words: list[str] = []
+        self.cuts: list[bytes] = []
+        # How many candidates the cut has; 0 if it is not known yet.
+        self.reach = np.zeros(1 << 16, np.int64)
+
+    def _node(self, word: str) -> int:
+        self.words.append(word)
+        self.cuts.append(b"")
+        if len(self.words) > len(self.reach):
+            self.reach = np.concatenate([self.reach, np.zeros_like(self.reach)])
+        return len(self.words) - 1
+
+    def _next_dropped(self, key: np.ndarray, turn: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The number of the candidate that an occurrence passes over next after ``last``."""
+        if not self.dropout:
+            return np.full(len(key), _FAR)
+        if self.dropout >= 1:
+            return last + 1
+        chance = ((_mix(key + _mix(turn.astype(np.uint64) + np.uint64(1))) >> np.uint64(11)) + np.uint64(1)) / 2.0**53
+        return last + 1 + (np.log(chance) / np.log1p(-self.dropout)).astype(np.int64)
+
+    def _dropped(self, key: np.ndarray, width: int) -> np.ndarray:
+        """Which of the first ``width`` candidates each occurrence passes over."""
+        out = np.zeros((len(key), width), bool)
+        rows, last, turn = np.arange(len(key)), np.full(len(key), -1), np.zeros(1, np.int64)
+        while len(rows):
+            last = self._next_dropped(key[rows], turn, last)
+            inside = last < width
+            rows, last, turn = rows[inside], last[inside], turn + 1
+            out[rows, last] = True
+        return out
 
-    def _dropped(self, variant: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        key = _mix(np.uint64(self.seed % 2**64) + _mix(variant.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))
-        return _mix(key + place.astype(np.uint64)) >> np.uint64(11) < self.limit
+    def _merge_rows(self, units: list[str], key: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The ids of short words, and how many candidates each had.
 
-    def _merge_rows(self, units: list[str], variant: np.ndarray) -> list[bytes]:
-        """The ids of short words. Row i of each table belongs to word i; a merge leaves its symbol at the left place."""
+        Row i of each table belongs to word i; a merge leaves its symbol at the left place.
+        """
         lengths = np.array([len(u) for u in units])
         width = int(lengths.max()) + 1
         codes = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), "<u4")
@@ -98,15 +138,23 @@ class Pieces:
         after = np.tile(np.minimum(np.arange(1, width + 1), width - 1), (len(units), 1))
         before = np.tile(np.arange(-1, width - 1), (len(units), 1))
         found = np.full((len(units), width), 0)
+        dropped, reach = self._dropped(key, 3 * width), np.zeros(len(units), np.int64)
 
         def candidates(row: np.ndarray, place: np.ndarray) -> np.ndarray:
-            """The agenda's entries for the symbols at these places and the next: rank, then place."""
-            key = symbols[row, place] * _WORD + symbols[row, after[row, place]]
-            at = np.searchsorted(self.pair_keys, key)
+            """The agenda's entries for the symbols at these places and the next: rank, then place. Rows ascend."""
+            pair = symbols[row, place] * _WORD + symbols[row, after[row, place]]
+            at = np.searchsorted(self.pair_keys, pair)
             piece = self.merged[at]
             found[row, place] = piece
             order = self.rank[piece] << np.uint64(8) | place.astype(np.uint64)
-            return np.where((self.pair_keys[at] == key) & ~self._dropped(variant[row], place, piece), order, _NEVER)
+            fits = np.flatnonzero(self.pair_keys[at] == pair)
+            owner = row[fits]
+            number = reach[owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
+            reach[owner] = number + 1
+            out = np.full(len(row), _NEVER)
+            fits = fits[~dropped[owner, number]]
+            out[fits] = order[fits]
+            return out
 
         agenda = np.full((len(units), width), _NEVER)
         row, place = np.nonzero(inside)
@@ -126,7 +174,7 @@ class Pieces:
             prior = before[rows, left]
             some = prior >= 0
             agenda[rows[some], prior[some]] = candidates(rows[some], prior[some])
-        return self._ids(symbols[inside], inside.sum(axis=1))
+        return self._ids(symbols[inside], inside.sum(axis=1)), reach
 
     def _ids(self, symbols: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """Ids of consecutive words; characters without a piece become their bytes."""
@@ -141,7 +189,7 @@ class Pieces:
     def _byte_ids(self, text: str) -> list[int]:
         return [self.bytes[b] for b in text.encode()]
 
-    def _merge_long(self, unit: str, variant: int) -> bytes:
+    def _merge_long(self, unit: str, key: int) -> bytes:
         """The ids of one long word."""
         codes = np.frombuffer(unit.encode("utf-32-le"), "<u4")
         symbols = self.chars[codes].tolist()
@@ -149,21 +197,22 @@ class Pieces:
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[int, int, int, int]] = []
         rank = self.rank
+        dropped, number = self._dropped(np.array([key], np.uint64), 3 * n)[0].tolist(), 0
 
         def offer(places: list[int]) -> None:
-            pairs = [(p, symbols[p] * _WORD + symbols[after[p]]) for p in places if p >= 0 and after[p] < n]
-            pairs = [(p, key, self.pairs[key]) for p, key in pairs if key in self.pairs]
-            if pairs:
-                place, _, piece = (np.array(x) for x in zip(*pairs, strict=True))
-                for (p, key, m), dropped in zip(pairs, self._dropped(np.array(variant), place, piece).tolist(), strict=True):
-                    if not dropped:
-                        heapq.heappush(agenda, (int(rank[m]), p, key, m))
+            nonlocal number
+            for p in places:
+                if p >= 0 and after[p] < n and (pair := symbols[p] * _WORD + symbols[after[p]]) in self.pairs:
+                    piece = self.pairs[pair]
+                    if not dropped[number]:
+                        heapq.heappush(agenda, (int(rank[piece]), p, pair, piece))
+                    number += 1
 
         offer(list(range(n)))
         while agenda:
-            _, left, key, piece = heapq.heappop(agenda)
+            _, left, pair, piece = heapq.heappop(agenda)
             right = after[left]
-            if symbols[left] < 0 or right >= n or symbols[left] * _WORD + symbols[right] != key:
+            if symbols[left] < 0 or right >= n or symbols[left] * _WORD + symbols[right] != pair:
                 continue
             symbols[left], symbols[right] = piece, -1
             after[left] = after[right]
@@ -173,32 +222,75 @@ class Pieces:
         kept = np.array([s for s in symbols if s >= 0])
         return self._ids(kept, np.array([len(kept)]))[0]
 
-    def _learn(self, variant: int, new: list[str]) -> None:
-        known = self.known[variant]
-        short = sorted((u for u in new if len(u) <= ROW_CHARS), key=len)
-        for i in range(0, len(short), ROWS):
-            part = short[i : i + ROWS]
-            known.update(zip(part, self._merge_rows(part, np.full(len(part), variant)), strict=True))
-        known.update((u, self._merge_long(u, variant)) for u in new if len(u) > ROW_CHARS)
+    def _cut(self, units: list[str], key: np.ndarray) -> list[bytes]:
+        """The ids of every occurrence of a short word."""
+        roots = self.roots
+        for unit in set(units) - roots.keys():
+            roots[unit] = self._node(unit)
+        node = np.fromiter(map(roots.__getitem__, units), np.int64, len(units))
+        turn = np.zeros(len(units), np.int64)
+        ahead = self._next_dropped(key, turn, np.full(len(units), -1))
+        going, lengths = np.arange(len(units)), np.fromiter(map(len, units), np.int64, len(units))
+        while len(going):
+            # Down the tree, as long as the next candidate passed over is one that the cut has.
+            reach = self.reach[node[going]]
+            going = going[(reach == 0) | (ahead[going] < reach - 1)]
+            step = node[going] * _CANDIDATES + np.minimum(ahead[going], _CANDIDATES - 1)
+            child = np.fromiter(map(self.children.get, step.tolist(), repeat(-1)), np.int64, len(step))
+            known = child >= 0
+            down, lacking = going[known], going[~known]
+            node[down] = child[known]
+            turn[down] += 1
+            ahead[down] = self._next_dropped(key[down], turn[down], ahead[down])
+            # Of all occurrences that lack the same step, one is cut; the others then find it in the tree.
+            first = lacking[np.unique(step[~known], return_index=True)[1]]
+            self._learn(first[np.argsort(lengths[first], kind="stable")], units, key, node, turn, ahead)
+        return [self.cuts[i] for i in node.tolist()]
+
+    def _learn(self, new: np.ndarray, units: list[str], key: np.ndarray, node: np.ndarray, turn: np.ndarray, ahead: np.ndarray) -> None:
+        """Cuts these occurrences and adds the nodes that lead to their cuts."""
+        for i in range(0, len(new), ROWS):
+            part = new[i : i + ROWS]
+            found, reach = self._merge_rows([units[j] for j in part.tolist()], key[part])
+            at, n, last = node[part], turn[part], ahead[part]
+            rows = np.flatnonzero(last < reach)
+            while len(rows):
+                for row, step in zip(rows.tolist(), (at[rows] * _CANDIDATES + last[rows]).tolist(), strict=True):
+                    if step not in self.children:
+                        self.children[step] = self._node(self.words[at[row]])
+                    at[row] = self.children[step]
+                n[rows] += 1
+                last[rows] = self._next_dropped(key[part[rows]], n[rows], last[rows])
+                rows = rows[last[rows] < reach[rows]]
+            self.reach[at] = reach + 1
+            for j, ids in zip(at.tolist(), found, strict=True):
+                self.cuts[j] = ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
-        if sum(map(len, self.known)) > KNOWN_UNITS:
-            self.known = [{} for _ in range(self.variants)]
-        cut: list[list[tuple[int, list[str]]]] = []
-        new: list[set[str]] = [set() for _ in range(self.variants)]
+        units: list[str] = []
+        counts, keys = [], []
         for text in texts:
             # The sign that stands for a space is itself written as bytes.
             parts = (" " + text).split(SPACE) if text else []
-            units = [u for i, part in enumerate(parts) for u in ([""] if i else []) + UNIT.findall(part.replace(" ", SPACE))]
-            first = xxhash.xxh64_intdigest(text, self.seed % 2**64)
-            cut.append([((first + i) % self.variants, units[i : i + STRETCH]) for i in range(0, len(units), STRETCH)])
-            for variant, stretch in cut[-1]:
-                new[variant].update(stretch)
-        for variant, units in enumerate(new):
-            self.known[variant][""] = np.array(self._byte_ids(SPACE), "<i4").tobytes()
-            self._learn(variant, list(units - self.known[variant].keys()))
-        return [b"".join([known[u] for v, stretch in parts for known in (self.known[v],) for u in stretch]) for parts in cut]
+            found = [u for i, part in enumerate(parts) for u in ([""] if i else []) + UNIT.findall(part.replace(" ", SPACE))]
+            units += found
+            counts.append(len(found))
+            keys.append(xxhash.xxh64_intdigest(text.encode(), self.seed % 2**64))
+        place = np.arange(len(units)) - np.repeat(np.cumsum([0, *counts])[:-1], counts)
+        key = _mix(np.repeat(np.array(keys, np.uint64), counts) + _mix(place.astype(np.uint64) + np.uint64(1)))
+        sign = np.array(self._byte_ids(SPACE), "<i4").tobytes()
+        special = {i: self._merge_long(u, int(key[i])) if u else sign for i, u in enumerate(units) if not 0 < len(u) <= ROW_CHARS}
+        out: list[bytes] = []
+        for i in range(0, len(units), LOOKUP_WORDS):
+            if len(self.words) > KNOWN_CUTS:
+                self._forget()
+            part = [SPACE if j in special else u for j, u in enumerate(units[i : i + LOOKUP_WORDS], i)] if special else units[i : i + LOOKUP_WORDS]
+            out += self._cut(part, key[i : i + LOOKUP_WORDS])
+        for i, ids in special.items():
+            out[i] = ids
+        ends = np.cumsum([0, *counts]).tolist()
+        return [b"".join(out[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of every row's ids."""

@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,33 @@ def test_dropout_varies_the_cuts_and_loses_nothing():
 def test_both_agendas_agree():
     merges = pieces.Pieces(MODEL, 0.3, 2)
     words = list({w for t in made_up_texts() for w in pieces.UNIT.findall(t.replace(" ", pieces.SPACE)) if len(w) < pieces.ROW_CHARS})
-    for variant in range(3):
-        assert merges._merge_rows(words, np.full(len(words), variant)) == [merges._merge_long(w, variant) for w in words]
+    for key in range(3):
+        assert merges._merge_rows(words, np.full(len(words), key, np.uint64))[0] == [merges._merge_long(w, key) for w in words]
+
+
+def test_every_occurrence_draws_for_itself():
+    merges = pieces.Pieces(MODEL, 0.1, 5)
+    text = " understanding" * 4000
+    ids = np.frombuffer(merges.encode([text[1:]])[0], "<i4")
+    cuts, word = Counter(), []
+    for i in ids.tolist():
+        if merges.output[i].as_py().startswith(b" ") and word:
+            cuts[tuple(word)] += 1
+            word = []
+        word.append(i)
+    cuts[tuple(word)] += 1
+    assert sum(cuts.values()) == 4000 and len(cuts) > 50
+    plain = tuple(ids_of(pieces.Pieces(MODEL, 0.0).encode(["understanding"]))[0])
+    assert 0.2 < cuts[plain] / 4000 < 0.9
+
+
+def test_remembered_cuts_equal_new_ones(monkeypatch):
+    texts = made_up_texts(200)
+    merges = pieces.Pieces(MODEL, 0.2, 3)
+    once = merges.encode(texts)
+    assert merges.encode(texts) == once
+    monkeypatch.setattr(pieces, "ROW_CHARS", 0)
+    assert pieces.Pieces(MODEL, 0.2, 3).encode(texts) == once
 
 
 def test_query_restores_every_document(spark):
