@@ -105,7 +105,8 @@ def _repeated_lines(t: Text) -> bool:
 def _shouting(t: Text) -> bool:
     lower = len(t.text) - len(t.text.translate(None, b"abcdefghijklmnopqrstuvwxyz"))
     upper = len(t.text) - len(t.text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    return upper > lower
+    # Beside another script, a few Latin capitals are no shouting.
+    return upper > lower and 3 * upper > sum(map(str.isalpha, t.text.decode()))
 
 
 def _stutter(t: Text) -> bool:

@@ -50,6 +50,12 @@ def test_cascade_order_changes_no_verdict(spark):
     assert quality.keep_good(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_an_acronym_in_another_script_is_no_shouting(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) + " NATO" for word in ("слово", "λέξη", "단어")]
+    loud = " ".join(f"ÉTÉ LOUD{i}" for i in range(60))
+    assert sorted(r.text for r in quality.keep_good(documents(spark, [*texts, loud])).collect()) == sorted(texts)
+
+
 def test_labelled_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
