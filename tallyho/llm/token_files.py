@@ -116,16 +116,15 @@ _TOKENIZERS: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
 def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
-    """Ids of every text as little-endian 32-bit integers, without special tokens.
+    """Ids of every text as little-endian 32-bit integers, with no special tokens added.
 
+    A special token that a text spells out gets its own id, as the tokenizer does by default.
     The tokenizer must never join text across white space. Words met before are
     looked up; all new words of the texts are encoded in one go.
     """
     if tokenizer_path not in _TOKENIZERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        _TOKENIZERS[tokenizer_path] = tokenizer, {}
+        _TOKENIZERS[tokenizer_path] = Tokenizer.from_file(tokenizer_path), {}
     tokenizer, known = _TOKENIZERS[tokenizer_path]
     if len(known) > KNOWN_WORDS:
         known.clear()

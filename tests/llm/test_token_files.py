@@ -31,13 +31,12 @@ def test_blocks_round_trip_from_any_checkpoint(n):
 def test_query_equals_the_tokenizer(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 2000)
     rng = random.Random(1)
-    texts = [None, "", " \n ", "Can't STOP é é ́x ΑΣ İ ﬁ 😀! a\x01b\x1cc\x85 \x1f d​d", "<|endoftext|> </w> <|startoftext|>", "x" * 3000, "y " * 4000]
+    texts = [None, "", " \n ", "Can't STOP é é ́x ΑΣ İ ﬁ 😀! a\x01b\x1cc\x85 \x1f d​d", "<|endoftext|> </w> <|startoftext|>", "end <|endoftext|> next", "a<|endoftext|>b'<|startoftext|><|endoftext|>s <|ENDOFTEXT|> é<|endoftext|>́x", "x\x1c<|endoftext|>", "x" * 3000, "y " * 4000]
     docs = documents(spark, [*texts, *(prose(rng, rng.randrange(300)) for _ in range(40))], first=5)
     docs = docs.unionByName(spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).withColumn("doc_id", F.col("doc_id") + 1000).select(docs.columns))
     docs.repartition(5, F.rand(3)).write.parquet(f"{scratch}/documents.parquet")
     rows = {r.doc_id: tuple(r)[1:] for r in token_files.token_files_query(spark, scratch, TOKENIZER).collect()}
     tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
-    tokenizer.encode_special_tokens = True
     for r in docs.orderBy("doc_id").collect():
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4")
         assert rows.pop(r.doc_id) == (start, len(ids), zlib.crc32(ids.tobytes())), r.text
