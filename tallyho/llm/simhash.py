@@ -62,13 +62,13 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(rows)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns named in ``keep`` and fingerprint (its 64 bits as a long) of every document."""
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))]
 
-    return map_texts(docs, ["doc_id"], compute, "fingerprint long")
+    return map_texts(docs, [*keep], compute, "fingerprint long")
 
 
 def _flips(bits: int, most: int) -> np.ndarray:
@@ -169,6 +169,20 @@ def fingerprint_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
     return dealt.groupBy("prefix").applyInArrow(meet, "src long, dst long").distinct()
 
 
+def _components(prints: DataFrame, radius: int) -> DataFrame:
+    """fingerprint, component (one of its fingerprints) and component_id (its smallest doc_id) of every distinct fingerprint."""
+    classes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-classes")
+    links = stage(fingerprint_links(classes, radius), "simhash-links")
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    smallest = (
+        classes.join(linked, "fingerprint").groupBy("component").agg(F.min("first_doc").alias("component_doc"))
+    )
+    moved = linked.join(smallest, "component").select("fingerprint", "component", "component_doc")
+    return classes.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("component_doc", "first_doc").alias("component_id")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """doc_id, fingerprint and component_id of every document.
 
@@ -180,26 +194,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     the component has a doc_id. An empty table gives no rows.
     """
     prints = stage(fingerprints(docs, shingle), "simhash-fingerprints")
-    classes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-classes")
-    links = stage(fingerprint_links(classes, radius), "simhash-links")
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    smallest = (
-        classes.join(linked, "fingerprint").groupBy("component").agg(F.min("first_doc").alias("component_doc"))
-    )
-    moved = linked.join(smallest, "component").select("fingerprint", "component_doc")
-    named = classes.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_doc", "first_doc").alias("component_id")
-    )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_components(prints, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The documents without those that follow a smaller doc_id of their component.
+    """One row of each component: that with the smallest doc_id, then the smallest hash of its text.
 
-    Rows without a doc_id are kept, as are rows repeated under a kept doc_id.
+    Rows without a doc_id come last. Rows may share a doc_id or be repeated
+    whole; each is numbered once, in a table that all steps read.
     """
-    followers = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(followers, "doc_id", "left_anti").select(docs.columns)
+    rows = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
+    texts = rows.select("row", "doc.doc_id", F.xxhash64("doc.text").alias("text_key"), "doc.text")
+    prints = stage(fingerprints(texts, shingle, ("row", "doc_id", "text_key")), "simhash-fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "row")
+    firsts = prints.join(_components(prints, radius), "fingerprint").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,7 +77,14 @@ def test_one_document_of_each_component_stays(spark):
     extra = spark.createDataFrame([(None, text, None, None, None)], SCHEMA).withColumn("component_id", F.lit("y"))
     kept = simhash.drop_near_duplicates(docs.unionByName(extra))
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [0, 1, 3, None]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [0, 1, 3]
+
+
+def test_rows_that_share_or_lack_an_id_stay_once(spark):
+    same, other, third = (prose(random.Random(i), 200) for i in (1, 2, 3))
+    rows = [(1, same), (1, same), (2, same), (2, other), (None, third), (None, third), (None, same)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, same), (2, other), (None, third)], key=str)
 
 
 def test_no_documents(spark):
