@@ -39,6 +39,11 @@ def ascii_words(line: Column | str) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(ASCII_WORD_RE), 0)
 
 
+def letter_words(line: Column | str) -> Column:
+    """Array of the maximal runs of letters of any script, in lower case."""
+    return F.transform(F.regexp_extract_all(_col(line), F.lit(r"\p{L}+"), 0), F.lower)
+
+
 def symbols(line: Column | str) -> Column:
     """Array of the code points of a line; an empty line gives one empty string."""
     return F.split(_col(line), "")

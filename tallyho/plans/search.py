@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.text import whitespace_tokens
+from tallyho.functions.text import letter_words, whitespace_tokens
+from tallyho.operators.edit_distance import within_two_edits
 from tallyho.operators.substring_index import match_needles
 from tallyho.sources.tables import read_table
 
@@ -40,6 +41,20 @@ JOIN search_terms t ON t.needle IS NOT NULL AND contains(lower(w.word), lower(t.
 """
 
 
+def fuzzy_word_search(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per term, the words at most two typing errors away from its needle (term_id, word, edits).
+
+    Words are runs of letters in lower case. A needle is lower-cased too, but
+    neither trimmed nor cut, so a space in it counts as an error. An empty needle
+    finds the words of one or two letters. Each distinct word meets each distinct
+    needle once, however often either occurs.
+    """
+    words = lines.select(F.explode(letter_words("line")).alias("word")).distinct()
+    asked = terms.select("term_id", F.lower("needle").alias("needle"))
+    found = within_two_edits(words, "word", asked.select("needle").distinct(), "needle")
+    return asked.join(found, "needle").select("term_id", "word", "edits")
+
+
 def multi_line_search(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term, every text_lines row containing its needle case-sensitively
     (term_id, doc_id, line_no); repeated rows are kept.
@@ -85,3 +100,7 @@ def multi_line_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_match_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_match_counts(read_table(spark, tables_dir, "text_lines"), read_table(spark, tables_dir, "search_terms"))
+
+
+def fuzzy_word_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fuzzy_word_search(read_table(spark, tables_dir, "text_lines"), read_table(spark, tables_dir, "search_terms"))

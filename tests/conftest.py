@@ -20,8 +20,6 @@ def spark():
         .config("spark.ui.enabled", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyho-test-checkpoints-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
