@@ -10,9 +10,8 @@ ids, also when a lost task runs again, and every occurrence of a word draws for
 itself. Whatever the cut, the ids decode to exactly the text.
 
 Pieces never reach from one word into the next, so words are cut one by one. A
-cut follows from the word and the numbers of the candidates passed over; a worker
-remembers it under these, in a tree for each short word that leads from one
-number passed over to the next. The agendas of all cuts that a batch still lacks are
+worker remembers the cut of a short word without dropped merges, which serves all
+occurrences that pass over none of its candidates. The agendas of the others are
 worked off side by side in numpy, those of long words each with a heap.
 """
 
@@ -22,7 +21,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +39,13 @@ DROPOUT = 0.1
 # Longest word whose agenda is a row of the common table.
 ROW_CHARS = 48
 ROWS = 20_000
-# Cuts that a worker remembers, and words looked up together.
-KNOWN_CUTS = 700_000
-LOOKUP_WORDS = 1 << 18
+# Words that a worker remembers, words looked up together, and bytes of text cut at a time.
+KNOWN_WORDS = 200_000
+LOOKUP_WORDS = 1 << 17
+SLICE_BYTES = 1 << 20
 
 _NEVER = np.uint64(2**64 - 1)
 _WORD = 1 << 21
-# More than the candidates of any word in the common table, which are under three a character.
-_CANDIDATES = 1 << 8
 _FAR = 1 << 40
 
 
@@ -86,23 +83,8 @@ class Pieces:
         self.pair_keys, self.merged = np.array([*keys, _WORD**2]), np.array([*(self.pairs[k] for k in keys), 0])
         single, plain = {i: bytes([b]) for b, i in self.bytes.items()}, set(plain)
         self.output = pa.array([names[i].replace(SPACE, " ").encode() if i in plain else single.get(i, b"") for i in range(n)], pa.binary())
-        self._forget()
-
-    def _forget(self) -> None:
-        """Starts the tree of cuts anew. A node stands for a word and the candidates passed over so far."""
-        self.roots: dict[str, int] = {}
-        self.children: dict[int, int] = {}
-        self.words: list[str] = []
-        self.cuts: list[bytes] = []
-        # How many candidates the cut has; 0 if it is not known yet.
-        self.reach = np.zeros(1 << 16, np.int64)
-
-    def _node(self, word: str) -> int:
-        self.words.append(word)
-        self.cuts.append(b"")
-        if len(self.words) > len(self.reach):
-            self.reach = np.concatenate([self.reach, np.zeros_like(self.reach)])
-        return len(self.words) - 1
+        # Ids of short words when no candidate is passed over, and how many candidates there are.
+        self.known: dict[str, tuple[bytes, int]] = {}
 
     def _next_dropped(self, key: np.ndarray, turn: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The number of the candidate that an occurrence passes over next after ``last``."""
@@ -124,8 +106,8 @@ class Pieces:
             out[rows, last] = True
         return out
 
-    def _merge_rows(self, units: list[str], key: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """The ids of short words, and how many candidates each had.
+    def _merge_rows(self, units: list[str], key: np.ndarray | None) -> tuple[list[bytes], list[int]]:
+        """The ids of short words, and how many candidates each had; without a key none is passed over.
 
         Row i of each table belongs to word i; a merge leaves its symbol at the left place.
         """
@@ -138,7 +120,8 @@ class Pieces:
         after = np.tile(np.minimum(np.arange(1, width + 1), width - 1), (len(units), 1))
         before = np.tile(np.arange(-1, width - 1), (len(units), 1))
         found = np.full((len(units), width), 0)
-        dropped, reach = self._dropped(key, 3 * width), np.zeros(len(units), np.int64)
+        reach = np.zeros(len(units), np.int64)
+        dropped = None if key is None else self._dropped(key, 3 * width)
 
         def candidates(row: np.ndarray, place: np.ndarray) -> np.ndarray:
             """The agenda's entries for the symbols at these places and the next: rank, then place. Rows ascend."""
@@ -152,7 +135,8 @@ class Pieces:
             number = reach[owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
             reach[owner] = number + 1
             out = np.full(len(row), _NEVER)
-            fits = fits[~dropped[owner, number]]
+            if dropped is not None:
+                fits = fits[~dropped[owner, number]]
             out[fits] = order[fits]
             return out
 
@@ -174,7 +158,7 @@ class Pieces:
             prior = before[rows, left]
             some = prior >= 0
             agenda[rows[some], prior[some]] = candidates(rows[some], prior[some])
-        return self._ids(symbols[inside], inside.sum(axis=1)), reach
+        return self._ids(symbols[inside], inside.sum(axis=1)), reach.tolist()
 
     def _ids(self, symbols: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """Ids of consecutive words; characters without a piece become their bytes."""
@@ -224,47 +208,22 @@ class Pieces:
 
     def _cut(self, units: list[str], key: np.ndarray) -> list[bytes]:
         """The ids of every occurrence of a short word."""
-        roots = self.roots
-        for unit in set(units) - roots.keys():
-            roots[unit] = self._node(unit)
-        node = np.fromiter(map(roots.__getitem__, units), np.int64, len(units))
-        turn = np.zeros(len(units), np.int64)
-        ahead = self._next_dropped(key, turn, np.full(len(units), -1))
-        going, lengths = np.arange(len(units)), np.fromiter(map(len, units), np.int64, len(units))
-        while len(going):
-            # Down the tree, as long as the next candidate passed over is one that the cut has.
-            reach = self.reach[node[going]]
-            going = going[(reach == 0) | (ahead[going] < reach - 1)]
-            step = node[going] * _CANDIDATES + np.minimum(ahead[going], _CANDIDATES - 1)
-            child = np.fromiter(map(self.children.get, step.tolist(), repeat(-1)), np.int64, len(step))
-            known = child >= 0
-            down, lacking = going[known], going[~known]
-            node[down] = child[known]
-            turn[down] += 1
-            ahead[down] = self._next_dropped(key[down], turn[down], ahead[down])
-            # Of all occurrences that lack the same step, one is cut; the others then find it in the tree.
-            first = lacking[np.unique(step[~known], return_index=True)[1]]
-            self._learn(first[np.argsort(lengths[first], kind="stable")], units, key, node, turn, ahead)
-        return [self.cuts[i] for i in node.tolist()]
-
-    def _learn(self, new: np.ndarray, units: list[str], key: np.ndarray, node: np.ndarray, turn: np.ndarray, ahead: np.ndarray) -> None:
-        """Cuts these occurrences and adds the nodes that lead to their cuts."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        new = sorted(set(units) - self.known.keys(), key=len)
         for i in range(0, len(new), ROWS):
             part = new[i : i + ROWS]
-            found, reach = self._merge_rows([units[j] for j in part.tolist()], key[part])
-            at, n, last = node[part], turn[part], ahead[part]
-            rows = np.flatnonzero(last < reach)
-            while len(rows):
-                for row, step in zip(rows.tolist(), (at[rows] * _CANDIDATES + last[rows]).tolist(), strict=True):
-                    if step not in self.children:
-                        self.children[step] = self._node(self.words[at[row]])
-                    at[row] = self.children[step]
-                n[rows] += 1
-                last[rows] = self._next_dropped(key[part[rows]], n[rows], last[rows])
-                rows = rows[last[rows] < reach[rows]]
-            self.reach[at] = reach + 1
-            for j, ids in zip(at.tolist(), found, strict=True):
-                self.cuts[j] = ids
+            self.known |= zip(part, zip(*self._merge_rows(part, None), strict=True), strict=True)
+        found = [self.known[u] for u in units]
+        out, reach = [ids for ids, _ in found], np.fromiter((n for _, n in found), np.int64, len(found))
+        own = np.flatnonzero(self._next_dropped(key, np.zeros(1, np.int64), np.full(len(units), -1)) < reach)
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        own = own[np.argsort(lengths[own], kind="stable")]
+        for i in range(0, len(own), ROWS):
+            places = own[i : i + ROWS].tolist()
+            for j, ids in zip(places, self._merge_rows([units[j] for j in places], key[places])[0], strict=True):
+                out[j] = ids
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
@@ -283,8 +242,6 @@ class Pieces:
         special = {i: self._merge_long(u, int(key[i])) if u else sign for i, u in enumerate(units) if not 0 < len(u) <= ROW_CHARS}
         out: list[bytes] = []
         for i in range(0, len(units), LOOKUP_WORDS):
-            if len(self.words) > KNOWN_CUTS:
-                self._forget()
             part = [SPACE if j in special else u for j, u in enumerate(units[i : i + LOOKUP_WORDS], i)] if special else units[i : i + LOOKUP_WORDS]
             out += self._cut(part, key[i : i + LOOKUP_WORDS])
         for i, ids in special.items():
@@ -308,18 +265,26 @@ def _pieces(model_path: str, dropout: float, seed: int) -> Pieces:
     return _MODELS[model_path, dropout, seed]
 
 
-def encode_pieces(docs: DataFrame, keep: list[str], model_path: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, keep: list[str], model_path: str, dropout: float = DROPOUT, seed: int = 0, check: bool = False
+) -> DataFrame:
     """The columns named in ``keep``, then ``pieces``: the ids of every text.
 
-    A null text is empty and has no ids. Equal texts get equal ids, so repeated
-    rows do too. An empty table gives no rows.
+    With ``check``, a column ``restored`` tells whether the ids decode to the very
+    text. Kept columns that have these names are replaced. A null text is empty
+    and has no ids. Equal texts get equal ids, so repeated rows do too. An empty
+    table gives no rows. A text is cut whole, in about sixty times its size of memory.
     """
     def compute(texts: list[bytes]) -> list[pa.Array]:
-        found = _pieces(model_path, dropout, seed).encode([t.decode() for t in texts])
+        model = _pieces(model_path, dropout, seed)
+        found = model.encode([t.decode() for t in texts])
         ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))]
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return [ids, pc.equal(model.decode(ids), pa.array(texts, pa.binary()).cast(pa.string()))] if check else [ids]
 
-    return map_texts(docs.select(*keep, "text"), keep, compute, "pieces array<int>")
+    added = "pieces array<int>" + ", restored boolean" * check
+    keep = [c for c in keep if c not in ("pieces", "restored")[: 1 + check]]
+    return map_texts(docs.select(*keep, "text"), keep, compute, added, SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -347,8 +312,5 @@ def default_model() -> str:
 def pieces_query(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The piece ids of all documents, and whether they decode to the very text."""
     path = model_path or default_model()
-    docs = read_documents(spark, tables_dir)
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = encode_pieces(docs.select("doc_id", digest.alias("digest"), "text"), ["doc_id", "digest"], path)
-    decoded = decode_pieces(encoded.withColumn("ids", F.col("pieces")), path)
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.xxhash64("text") == F.col("digest")).alias("restored"))
+    encoded = encode_pieces(read_documents(spark, tables_dir), ["doc_id"], path, check=True)
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), F.col("pieces").alias("ids"), "restored")

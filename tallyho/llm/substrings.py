@@ -1,19 +1,21 @@
-"""Removal of passages that occur more than once, by sorted window hashes.
+"""Removal of passages that occur more than once, by seed and extend.
 
 A passage counts as repeated if ``length`` consecutive words of it also start
-anywhere else, in the same document or another. So every window of that many
-words has to meet all its equals:
-
-1. Texts are hashed in slices of a few megabytes. A window that a slice holds
-   several times is marked there, and only one of its copies goes on.
-2. A second hash of the window deals it to a bucket. A slice sends each bucket
-   one row with the packed hashes, eight bytes a window, and their places.
-3. Each bucket sorts its hashes; those found more than once go back to their
-   slices, which join neighbouring windows to runs.
-
-Windows are dealt by all their words. The words around a passage that a third
-of all documents share are thus spread over all buckets, and the passage itself
-sends one hash per window and slice, not one per copy.
+anywhere else, in the same document or another.
+
+1. Seeds: of the short word runs in every such window, the one with the lowest
+   hash is its anchor (winnowing). Equal windows have equal anchors, and about
+   one run in twelve is one. Anchors are counted over all documents.
+2. Extension: around each anchor that occurs twice, the windows that have it are
+   compared, up to ``length`` words to both sides. A window is dealt to a bucket
+   by all its words, so the surroundings of a passage that a third of all
+   documents share spread over all buckets. Texts are read in slices of a few
+   megabytes; each sends a window once, however many copies it holds.
+3. Neighbouring windows that occur elsewhere are joined to maximal repeats.
+
+The anchors that occur twice are known to all tasks as bits of a table of fixed
+size. A bit that two anchors share, as happens more often in a larger corpus,
+costs a comparison and changes no result.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # Mean bytes of text whose windows meet in one bucket, and the fewest buckets.
 BUCKET_BYTES = 32 << 20
 LEAST_BUCKETS = 1024
+# Share of a window's words in its seeds, and the bits that tell which anchors occur twice (16 MB).
+SEED_SHARE = 3
+ANCHOR_BITS = 27
+# Bits in one value of Spark's bitmap functions.
+_BITMAP = 1 << 15
 
 # One base for the hash that is compared, one for the hash that picks the bucket.
 _BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -63,17 +70,56 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, f"<u{data[0]}", offset=1), dtype=np.int64)
 
 
-def _windows(texts: list[bytes], length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes, bytes]]]:
-    """Where each text's words end, the places of windows that repeat within the texts, and (bucket, hashes, places) of all distinct ones."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[: len(values) - width + size], values[width - size :])
+
+
+def _hashed(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text's words end, the hashes of all words, and the places where a window lies within one text."""
     words = [t.split() for t in texts]
     ends = np.cumsum([len(w) for w in words])
     n = int(ends[-1])
-    if n < length:
-        return ends, np.empty(0, np.int64), []
     digest = xxhash.xxh64_intdigest
-    hashed = np.fromiter((digest(w) for text in words for w in text), np.uint64, n)
-    left = np.repeat(ends, np.diff(ends, prepend=0))[: n - length + 1] - np.arange(n - length + 1)
-    places = np.flatnonzero(left >= length)
+    hashes = np.fromiter((digest(w) for text in words for w in text), np.uint64, n)
+    starts = max(0, n - length + 1)
+    left = np.repeat(ends, np.diff(ends, prepend=0))[:starts] - np.arange(starts)
+    return ends, hashes, np.flatnonzero(left >= length)
+
+
+def _anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all seeds, and the anchor of every window."""
+    size = -(-length // SEED_SHARE)
+    seeds = _window_hashes(words, size, _BASES[0])
+    return seeds, _lowest(seeds, length - size + 1)
+
+
+def _count_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every anchor of some texts, and how often they have it."""
+    _, words, places = _hashed(texts, length)
+    if not len(places):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    seeds, anchors = _anchors(words, length)
+    anchors, seeds = np.unique(anchors[places]), np.sort(seeds)
+    # Anchors are low numbers; the mixed ones are spread evenly.
+    return _mix(anchors), np.searchsorted(seeds, anchors, "right") - np.searchsorted(seeds, anchors, "left")
+
+
+def _windows(texts: list[bytes], length: int, buckets: int, twice: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes, bytes]]]:
+    """Where each text's words end, the places of windows that repeat within the texts, and (bucket, hashes, places) of all distinct ones.
+
+    Only windows whose anchor has its bit set in ``twice`` are looked at.
+    """
+    ends, hashed, places = _hashed(texts, length)
+    if len(places) and twice is not None:
+        bit = _mix(_anchors(hashed, length)[1][places]) >> np.uint64(64 - ANCHOR_BITS)
+        places = places[(twice[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    if not len(places):
+        return ends, places, []
     values = _window_hashes(hashed, length, _BASES[0])[places]
     bucket = (_window_hashes(_mix(hashed), length, _BASES[1])[places] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(values, kind="stable")
@@ -130,6 +176,24 @@ def _runs(table: pa.Table, length: int) -> pa.Table:
     return pa.table({"doc_id": ids, "text_key": keys, "span": pa.array(span, pa.int64())})
 
 
+def _anchors_found_twice(docs: DataFrame, length: int) -> np.ndarray:
+    """A bit for every anchor that occurs more than once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 0):
+                anchors, n = _count_anchors(as_bytes(part.column(0)), length)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("anchor", 64 - ANCHOR_BITS) + 1
+    maps = counts.where("n > 1").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(((1 << ANCHOR_BITS) // _BITMAP, _BITMAP // 8), np.uint8)
+    for row in maps.toLocalIterator():
+        out[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
 def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     """Spans of words that lie in repeated windows of ``length`` words.
 
@@ -141,12 +205,13 @@ def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    twice = docs.sparkSession.sparkContext.broadcast(_anchors_found_twice(docs, length))
     names = ["bucket", "slice", "hashes", "places", "doc_ids", "text_keys", "ends"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 2):
-                ends, repeated, rows = _windows(as_bytes(part.column(2)), length, buckets)
+                ends, repeated, rows = _windows(as_bytes(part.column(2)), length, buckets, twice.value)
                 if not rows:
                     continue
                 # Slices of equal documents may share a name, as they repeat in equal places.

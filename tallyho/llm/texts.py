@@ -53,19 +53,19 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) ->
 
 
 def map_texts(
-    docs: DataFrame, columns: list[str], compute: Callable[[list[bytes]], list[pa.Array]], added: str
+    docs: DataFrame, columns: list[str], compute: Callable[[list[bytes]], list[pa.Array]], added: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """One row per document: the chosen columns, then what ``compute`` returns.
 
     ``compute`` gets a list of texts and returns one array for each column of
-    the ``added`` schema. Other columns of ``docs`` are never read.
+    the ``added`` schema; the list has about ``size`` bytes, or one longer text. Other columns of ``docs`` are never read.
     """
     source = docs.select(*columns, "text")
     schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(added).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, len(columns)):
+            for part in text_slices(batch, len(columns), size):
                 arrays = [*part.columns[:-1], *compute(as_bytes(part.column(len(columns))))]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 

@@ -92,3 +92,10 @@ def test_odd_rows(spark):
     assert rows[0] == rows[1] == [] and rows[2] == rows[3]
     assert [r.text for r in pieces.decode_pieces(encoded, MODEL).orderBy("doc_id").collect()] == ["", "", "x y", "x y"]
     assert pieces.encode_pieces(spark.createDataFrame([], SCHEMA), ["doc_id"], MODEL).count() == 0
+
+
+def test_kept_columns_with_the_names_of_results_are_replaced(spark):
+    docs = documents(spark, ["one two", None, ""]).selectExpr("*", "'x' pieces", "'y' restored")
+    rows = pieces.encode_pieces(docs, [c for c in docs.columns if c != "text"], MODEL, check=True).orderBy("doc_id").collect()
+    assert [r.restored for r in rows] == [True] * 3 and [len(r.pieces) > 0 for r in rows] == [True, False, False]
+    assert list(rows[0].asDict()) == ["doc_id", "lang", "source", "n_chars", "pieces", "restored"]

@@ -52,6 +52,22 @@ def test_removes_what_brute_force_removes(spark, monkeypatch):
             assert row.doc.spans == "own column"
 
 
+def test_only_windows_around_anchors_found_twice_are_compared(spark):
+    texts = made_up_texts()
+    twice = substrings._anchors_found_twice(documents(spark, texts), 35)
+    as_bytes = [(t or "").encode() for t in texts]
+    count = lambda *args: sum(len(h) // 8 for _, h, _ in substrings._windows(as_bytes, 35, 64, *args)[2])
+    assert 0 < count(twice) < count() / 3
+    assert substrings._windows(as_bytes, 35, 64, twice)[1].tolist() == substrings._windows(as_bytes, 35, 64)[1].tolist()
+
+
+def test_other_lengths(spark):
+    texts = made_up_texts()[5:30]
+    for length in (1, 2, 5):
+        got = {r.doc.doc_id: r.n_removed for r in substrings._cleaned(documents(spark, texts), length).collect()}
+        assert got == {i: n - len(kept) for i, (n, kept) in enumerate(brute(texts, length))}
+
+
 def test_rows_that_share_or_lack_an_id(spark):
     texts = [prose(random.Random(7), 80), prose(random.Random(8), 50)]
     rows = [(1, texts[0], None, None, 1), (1, texts[1], None, None, 1), (None, texts[0], None, None, 1), (None, None, None, None, None)]
