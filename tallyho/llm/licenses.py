@@ -9,6 +9,8 @@ bear an edit are found exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,15 @@ def exact_places(words: bytes, phrase: str) -> list[int]:
     return found
 
 
+def numbered(words: bytes, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Ascending spans, each after the index of its first word; counted on from one span to the next."""
+    word, last = -1, 0
+    for start, end, edits in spans:
+        word += words.count(b" ", last, start)
+        last = start
+        yield word, start, end, edits
+
+
 def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, more: dict[str, str] = MORE_NOTICES) -> DataFrame:
     """Notices in every document.
 
@@ -101,8 +112,8 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, more: di
             counts.append(words.count(b" ") - 1)
             exact.append([{"word": i, "label": label} for phrase, label in phrases.items() for i in exact_places(words, phrase)])
             fuzzy.append([
-                {"word": words.count(b" ", 0, a) - 1, "words": words.count(b" ", a, b) + 1, "edits": edits, "label": n.label}
-                for n in search for a, b, edits in sorted(n.find(words))
+                {"word": word, "words": words.count(b" ", a, b) + 1, "edits": edits, "label": n.label}
+                for n in search for word, a, b, edits in numbered(words, sorted(n.find(words)))
             ])
         return [pa.array(counts, pa.int64()), pa.array(exact, place), pa.array(fuzzy, span)]
 

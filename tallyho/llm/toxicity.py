@@ -39,7 +39,7 @@ MOST_TOXIC, MOST_UNLABELLED = 3000, 9000
 LEAST_SHARE = 0.005
 # How many times the usual share, and standard deviations above it, a telling feature must reach.
 LIFT = 3
-STEPS, STEP_SIZE, SHRINK = 400, 0.05, 1e-3
+STEPS, STEP_SIZE, SHRINK = 1000, 0.05, 1e-3
 KNOWN_WORDS = 500_000
 
 
@@ -74,7 +74,9 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
         return Model(np.empty(0, np.int64), np.empty(0), -30.0)
     confirmed, rest = counts(toxic), counts(unlabelled)
     often = confirmed >= max(3, LEAST_SHARE * len(toxic))
-    share, usual = confirmed / len(toxic), rest / len(unlabelled)
+    # Toxic texts have their part in what is usual in unlabelled text; without it, clean texts are left.
+    share = confirmed / len(toxic)
+    usual = np.maximum(0, rest / len(unlabelled) - prior * share) / max(1 - prior, 1e-9)
     # Only features that toxic texts have far more often than others, and not by chance, tell them apart.
     chance = np.sqrt((share + usual) / 2 / len(toxic))
     features = np.flatnonzero(often & (share > LIFT * usual) & (share - usual > LIFT * chance))
@@ -111,17 +113,21 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
     return [np.frombuffer(x, "<i4").astype(np.int64) for x in rows.sort_values(["doc_id", "features"])["features"]]
 
 
-def train(docs: DataFrame, toxic: DataFrame, prior: float, held_out: Column) -> Model:
-    """A model from the documents whose doc_id ``toxic`` lists, and from all others as unlabelled text.
+def train(
+    docs: DataFrame, toxic: DataFrame, prior: float, held_out: Column, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED
+) -> Model:
+    """A model from the documents whose doc_id ``toxic`` lists, and from all documents as unlabelled text.
 
-    Documents for which ``held_out`` is true are not looked at. At most
-    ``MOST_TOXIC`` and ``MOST_UNLABELLED`` texts are used. Without a toxic or an
-    unlabelled text the model calls everything clean.
+    The risk formula needs unlabelled text with its full share of toxic texts,
+    so the confirmed ones are drawn for it like any other. Documents for which
+    ``held_out`` is true are not looked at. At most ``most_toxic`` and
+    ``most_unlabelled`` texts are used. Without a toxic or an unlabelled text the
+    model calls everything clean.
     """
     seen = docs.select("doc_id").where("doc_id is not null").where(~held_out)
     return fit(
-        _sample(docs, seen.join(toxic, "doc_id", "left_semi"), MOST_TOXIC),
-        _sample(docs, seen.join(toxic, "doc_id", "left_anti"), MOST_UNLABELLED), prior,
+        _sample(docs, seen.join(toxic, "doc_id", "left_semi"), most_toxic),
+        _sample(docs, seen, most_unlabelled), prior,
     )
 
 

@@ -39,5 +39,11 @@ def test_every_single_edit_is_found():
             assert notice.find(licenses.spaced_words(f"before {changed} after".encode())), changed
 
 
+def test_a_text_full_of_notices_takes_time_in_proportion(spark):
+    text = "gnu generol public license, " * 100_000
+    spans = licenses.license_notices(documents(spark, [text])).select("fuzzy").first()[0]
+    assert [s.word for s in spans if s.label == "gpl"] == list(range(0, 400_000, 4))
+
+
 def test_no_documents(spark):
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -45,6 +45,28 @@ def test_risk_of_unlabelled_text_is_not_driven_below_zero():
     assert risk(rest) - 0.5 * risk(toxic) > -0.05
 
 
+def test_fit_is_at_the_least_of_the_plain_risk():
+    rng = np.random.default_rng(2)
+    # Some clean texts have a telling word too, so the clean risk stays above zero, where the formula has no kink.
+    telling = lambda toxic: rng.integers(300, 306, 2 if toxic else int(rng.random() < 0.2))
+    text = lambda toxic: np.unique(np.append(rng.integers(0, 300, 15), telling(toxic)).astype(int))
+    toxic, pool, prior = [text(True) for _ in range(200)], [text(i % 5 == 0) for i in range(600)], 0.2
+    model = toxicity.fit(toxic, pool, prior)
+
+    def risk(weights, bias):
+        weight = dict(zip(model.features, weights, strict=True))
+        mean = lambda texts, sign: np.mean([np.logaddexp(0, sign * (bias + sum(weight.get(f, 0) for f in t))) for t in texts])
+        clean = mean(pool, 1) - prior * mean(toxic, 1)
+        return prior * mean(toxic, -1) + max(0, clean) + toxicity.SHRINK / 2 * np.sum(np.square(weights))
+
+    least = risk(model.weights, model.bias)
+    assert set(range(300, 306)) <= set(model.features)
+    for i in range(len(model.weights)):
+        for change in (-1, 1):
+            assert risk(model.weights + change * (np.arange(len(model.weights)) == i), model.bias) > least
+    assert min(risk(model.weights, model.bias - 1), risk(model.weights, model.bias + 1)) > least
+
+
 def test_query_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
