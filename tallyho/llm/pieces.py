@@ -38,7 +38,7 @@ UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 DROPOUT = 0.1
 # Longest word whose agenda is a row of the common table.
 ROW_CHARS = 48
-ROWS = 20_000
+ROWS = 6000
 # Words that a worker remembers, words looked up together, and bytes of text cut at a time.
 KNOWN_WORDS = 200_000
 LOOKUP_WORDS = 1 << 17
@@ -79,13 +79,32 @@ class Pieces:
         symbol = lambda s: ids.get(s) if len(s) > 1 else int(self.chars[ord(s)])
         pairs = {(symbol(s[:i]), symbol(s[i:])): ids[s] for s in ids for i in range(1, len(s))}
         self.pairs = {a * _WORD + b: merged for (a, b), merged in pairs.items() if a is not None and b is not None}
-        keys = sorted(self.pairs)
-        self.pair_keys, self.merged = np.array([*keys, _WORD**2]), np.array([*(self.pairs[k] for k in keys), 0])
+        # The same pairs as a hash table for numpy; a pair whose slot is taken has the next free one.
+        self.slots = 2 << len(self.pairs).bit_length()
+        self.slot_pair, self.slot_piece = np.full(self.slots, -1), np.zeros(self.slots, np.int64)
+        for pair, slot in zip(self.pairs, self._slot(np.array([*self.pairs], np.int64)).tolist(), strict=True):
+            while self.slot_pair[slot] >= 0:
+                slot = (slot + 1) % self.slots
+            self.slot_pair[slot], self.slot_piece[slot] = pair, self.pairs[pair]
         single, plain = {i: bytes([b]) for b, i in self.bytes.items()}, set(plain)
         self.output = pa.array([names[i].replace(SPACE, " ").encode() if i in plain else single.get(i, b"") for i in range(n)], pa.binary())
         # Ids of short words when no candidate is passed over, and how many candidates there are.
         self.known: dict[str, tuple[bytes, int]] = {}
 
+    def _slot(self, pair: np.ndarray) -> np.ndarray:
+        return ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - self.slots.bit_length())).view(np.int64)
+
+    def _merged(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that each pair of symbols forms, and where there is one."""
+        slot = self._slot(pair)
+        there = self.slot_pair[slot]
+        other = np.flatnonzero((there != pair) & (there >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) % self.slots
+            there[other] = self.slot_pair[slot[other]]
+            other = other[(there[other] != pair[other]) & (there[other] >= 0)]
+        return self.slot_piece[slot], np.flatnonzero(there == pair)
+
     def _next_dropped(self, key: np.ndarray, turn: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The number of the candidate that an occurrence passes over next after ``last``."""
         if not self.dropout:
@@ -123,16 +142,16 @@ class Pieces:
         reach = np.zeros(len(units), np.int64)
         dropped = None if key is None else self._dropped(key, 3 * width)
 
-        def candidates(row: np.ndarray, place: np.ndarray) -> np.ndarray:
-            """The agenda's entries for the symbols at these places and the next: rank, then place. Rows ascend."""
-            pair = symbols[row, place] * _WORD + symbols[row, after[row, place]]
-            at = np.searchsorted(self.pair_keys, pair)
-            piece = self.merged[at]
+        def candidates(row: np.ndarray, place: np.ndarray, several: bool = False) -> np.ndarray:
+            """The agenda's entries for the symbols at these places and the next: rank, then place.
+
+            Rows ascend, and repeat only if there are ``several`` places of a row.
+            """
+            piece, fits = self._merged(symbols[row, place] * _WORD + symbols[row, after[row, place]])
             found[row, place] = piece
             order = self.rank[piece] << np.uint64(8) | place.astype(np.uint64)
-            fits = np.flatnonzero(self.pair_keys[at] == pair)
             owner = row[fits]
-            number = reach[owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
+            number = np.arange(len(owner)) - np.searchsorted(owner, owner) if several else reach[owner]
             reach[owner] = number + 1
             out = np.full(len(row), _NEVER)
             if dropped is not None:
@@ -142,7 +161,7 @@ class Pieces:
 
         agenda = np.full((len(units), width), _NEVER)
         row, place = np.nonzero(inside)
-        agenda[row, place] = candidates(row, place)
+        agenda[row, place] = candidates(row, place, several=True)
         rows = np.arange(len(units))
         while len(rows):
             best = agenda[rows].argmin(axis=1)
