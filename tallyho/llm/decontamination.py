@@ -25,6 +25,8 @@ from tallyho.session import stage
 from tallyho.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Words in a shingle.
+SHINGLE = 3
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -56,7 +58,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int = 3) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int = SHINGLE) -> DataFrame:
     """All rows of ``docs`` with ``n_words`` and ``hits``: start (from 1), length and items of each window found.
 
     A null text has no words and no hits. Items without words are never found;
@@ -65,13 +67,21 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
     ``docs`` other than doc_id and text are passed on, but for ones called
     n_words or hits, which are replaced.
     """
+    candidates = _candidates(docs, items, window, shingle)
+    if candidates is None:
+        none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
+        return docs.withColumns({"n_words": F.size(words_of(F.col("text"))), "hits": none})
+    return _verified(docs, candidates)
+
+
+def _candidates(docs: DataFrame, items: DataFrame, window: int, shingle: int) -> DataFrame | None:
+    """The windows that documents may hold (found_id, found_key, candidates); None if no item has a word."""
     windows = stage(
         item_windows(items, window).withColumn("window", F.monotonically_increasing_id()), "benchmark-windows"
     )
     sizes = [r.size for r in windows.select(F.least(F.size("words"), F.lit(shingle)).alias("size")).distinct().collect()]
     if not sizes:
-        none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
-        return docs.withColumns({"n_words": F.size(words_of(F.col("text"))), "hits": none})
+        return None
     own_size = [F.when(F.least(F.size("words"), F.lit(shingle)) == s, _shingles(F.col("words"), [s])) for s in sizes]
     tokens = windows.select("window", F.size("words").alias("length"), F.inline(F.coalesce(*own_size)))
     known = stage(tokens.select("token").distinct(), "benchmark-tokens")
@@ -96,8 +106,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "words", "items")).alias("candidates"))
         .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "candidates")
     )
+    return stage(candidates, "benchmark-candidates")
+
+
+def _verified(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with the candidates that they hold word by word."""
     joined = docs.join(
-        stage(candidates, "benchmark-candidates"),
+        candidates,
         F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key() == F.col("found_key")), "left",
     ).withColumn("found_words", words_of(F.col("text")))
     held = F.filter(
@@ -120,10 +135,20 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """The documents of which less than a twentieth is benchmark text, with all their columns."""
+    """The documents of which less than a twentieth is benchmark text, with all their columns.
+
+    Only the few documents with a candidate are verified, and only the names of
+    contaminated ones are joined with the rest, so that texts stay where they are.
+    """
+    candidates = _candidates(docs.select("doc_id", "text"), items, window, SHINGLE)
+    if candidates is None:
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key() == F.col("found_key"))
+    suspects = docs.select("doc_id", "text").join(candidates.select("found_id", "found_key"), same, "left_semi")
+    contaminated = _verified(suspects, candidates).where(is_contaminated(n_hit_words(), F.col("n_words")))
+    names = stage(contaminated.select(F.col("doc_id").alias("found_id"), text_key().alias("found_key")).distinct(), "contaminated")
     row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    clean = benchmark_hits(row, items, window).where(~is_contaminated(n_hit_words(), F.col("n_words")))
-    return clean.select("row.*")
+    return row.join(names, same, "left_anti").select("row.*")
 
 
 def decontamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
