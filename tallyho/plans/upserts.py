@@ -30,19 +30,23 @@ EXTREMES_SCHEMA = "year string, max_temperature int, min_temperature int"
 DEFAULT_WINDOWS = 4
 
 
-def _in_window(col: str, start: dt.datetime, end: dt.datetime):
+def in_window(col: str, start: dt.datetime, end: dt.datetime):
     return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
 
 
+def lines_near(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines whose file id lies in the range of the given files' ids, so that the
+    scan skips row groups that hold only older files."""
+    low, high = files.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return lines.where(F.col("doc_id").between(low, high)) if low is not None else lines.limit(0)
+
+
 def merge_word_counts(store: VersionedTable, lines: DataFrame, docs: DataFrame,
                       start: dt.datetime, end: dt.datetime) -> bool:
     """Add the token counts of files loaded in [start, end) to the stored counts."""
     def merge(current: DataFrame, start: dt.datetime) -> DataFrame:
-        loaded = docs.where(_in_window("loaded_at", start, end)).select("doc_id")
-        # The range of the new files' ids lets the scan skip the row groups of old ones.
-        low, high = loaded.agg(F.min("doc_id"), F.max("doc_id")).first()
-        new = lines.where(F.col("doc_id").between(low, high)) if low is not None else lines.limit(0)
-        delta = word_count(new.join(loaded, "doc_id", "left_semi"))
+        loaded = docs.where(in_window("loaded_at", start, end)).select("doc_id")
+        delta = word_count(lines_near(lines, loaded).join(loaded, "doc_id", "left_semi"))
         both = current.withColumnRenamed("n", "old").join(delta, "word", "full_outer")
         return both.select("word", (F.coalesce("old", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n"))
 
@@ -54,7 +58,7 @@ def merge_yearly_extremes(store: VersionedTable, lines: DataFrame,
     """Widen the stored yearly extremes with the valid readings ingested in [start, end)."""
     def merge(current: DataFrame, start: dt.datetime) -> DataFrame:
         delta = (
-            W.valid_readings(lines.where(_in_window("ingested_at", start, end)))
+            W.valid_readings(lines.where(in_window("ingested_at", start, end)))
             .groupBy("year")
             .agg(F.max("temperature").alias("hi"), F.min("temperature").alias("lo"))
         )
