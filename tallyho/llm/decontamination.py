@@ -42,7 +42,10 @@ def _shingles(words: Column, sizes: list[int]) -> Column:
     """Structs (place, token) of all runs of words of the given sizes; places count from 1."""
     def of(size: int) -> Column:
         starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i, size)).alias("token")))
+        # Single words are read in place; slice() would copy the whole text for each shingle.
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("place"), F.xxhash64(*[F.get(words, i + (k - 1)) for k in range(size)]).alias("token")
+        ))
 
     return reduce(F.concat, [of(size) for size in sizes])
 
@@ -59,17 +62,19 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int = SHINGLE) -> DataFrame:
-    """All rows of ``docs`` with ``n_words`` and ``hits``: start (from 1), length and items of each window found.
+    """All rows of ``docs`` with ``n_words`` and ``hits``: starts (from 1), length and items of each window found.
 
     A null text has no words and no hits. Items without words are never found;
     an item without an id is found but named nowhere. Repeated documents each
-    get their hits. An empty table on either side is no special case. Columns of
+    get their hits. An empty table on either side is no special case. A very long
+    text costs time and memory in proportion to its words, also where a window
+    begins at every one of them. Columns of
     ``docs`` other than doc_id and text are passed on, but for ones called
     n_words or hits, which are replaced.
     """
     candidates = _candidates(docs, items, window, shingle)
     if candidates is None:
-        none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
+        none = F.array().cast("array<struct<starts: array<int>, length: int, items: array<string>>>")
         return docs.withColumns({"n_words": F.size(words_of(F.col("text"))), "hits": none})
     return _verified(docs, candidates)
 
@@ -86,7 +91,8 @@ def _candidates(docs: DataFrame, items: DataFrame, window: int, shingle: int) ->
     tokens = windows.select("window", F.size("words").alias("length"), F.inline(F.coalesce(*own_size)))
     known = stage(tokens.select("token").distinct(), "benchmark-tokens")
     keyed = docs.select("doc_id", text_key().alias("text_key"), words_of(F.col("text")).alias("words"))
-    found = keyed.select("doc_id", "text_key", F.size("words").alias("n"), F.inline(_shingles(F.col("words"), sorted(sizes))))
+    # The size is taken first: taken beside the shingles, it would make each of them carry all words of its document.
+    found = keyed.withColumn("n", F.size("words")).select("doc_id", "text_key", "n", F.inline(_shingles(F.col("words"), sorted(sizes))))
 
     frequency = stage(
         found.select("token").join(known, "token", "left_semi").groupBy("token").agg(F.count("*").alias("n")),
@@ -101,9 +107,9 @@ def _candidates(docs: DataFrame, items: DataFrame, window: int, shingle: int) ->
     candidates = (
         found.join(stage(rarest, "benchmark-prefixes"), "token")
         .where((start >= 1) & (start + F.col("length") - 1 <= F.col("n")))
-        .select("doc_id", "text_key", "window", start.alias("start"))
+        .groupBy("doc_id", "text_key", "window").agg(F.collect_set(start).alias("starts"))
         .join(windows, "window")
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "words", "items")).alias("candidates"))
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("starts", "words", "items")).alias("candidates"))
         .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "candidates")
     )
     return stage(candidates, "benchmark-candidates")
@@ -115,18 +121,28 @@ def _verified(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         candidates,
         F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key() == F.col("found_key")), "left",
     ).withColumn("found_words", words_of(F.col("text")))
-    held = F.filter(
-        F.coalesce("candidates", F.array()),
-        lambda c: F.slice("found_words", c["start"], F.size(c["words"])) == c["words"],
-    )
-    hits = F.transform(held, lambda c: F.struct(c["start"].alias("start"), F.size(c["words"]).alias("length"), c["items"].alias("items")))
+
+    def holds(words: Column, start: Column) -> Column:
+        return F.forall(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get("found_words", start - 1 + i) == F.get(words, i))
+
+    held = F.transform(F.coalesce("candidates", F.array()), lambda c: F.struct(
+        F.filter(c["starts"], lambda start: holds(c["words"], start)).alias("starts"),
+        F.size(c["words"]).alias("length"), c["items"].alias("items"),
+    ))
+    hits = F.filter(held, lambda h: F.size(h["starts"]) > 0)
     return joined.withColumns({"n_words": F.size("found_words"), "hits": hits}).drop("found_id", "found_key", "candidates", "found_words")
 
 
 def n_hit_words() -> Column:
-    """Number of distinct words that the hits cover."""
-    covered = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    """Number of distinct words that the hits cover, counted from the first to the last."""
+    places = F.array_sort(F.flatten(F.transform("hits", lambda h: F.transform(
+        h["starts"], lambda start: F.struct(start.alias("start"), (start + h["length"]).alias("end"))
+    ))))
+    none = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
+    return F.aggregate(places, none, lambda so_far, place: F.struct(
+        F.greatest(so_far["end"], place["end"]).alias("end"),
+        (so_far["n"] + F.greatest(place["end"] - F.greatest(so_far["end"], place["start"]), F.lit(0))).alias("n"),
+    ), lambda total: total["n"])
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

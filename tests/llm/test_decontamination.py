@@ -74,3 +74,11 @@ def test_empty_tables(spark):
     docs = documents(spark, ["some text", None])
     assert decontamination.benchmark_hits(docs, items.limit(0)).where("size(hits) = 0").count() == 2
     assert decontamination.benchmark_hits(spark.createDataFrame([], SCHEMA), items).count() == 0
+
+
+def test_long_text_with_a_window_at_every_word(spark, scratch):
+    items = spark.createDataFrame([(1, "the " * 13), (2, "the end of the text")], "item_id long, text string")
+    spark.createDataFrame([(1, "the " * 300_000 + "end of the text")], "doc_id long, text string").write.parquet(f"{scratch}/long")
+    found = decontamination.benchmark_hits(spark.read.parquet(f"{scratch}/long"), items)
+    row = found.select("n_words", decontamination.n_hit_words().alias("n_hit"), F.size("hits").alias("n_windows")).first()
+    assert tuple(row) == (300_004, 300_004, 2)
