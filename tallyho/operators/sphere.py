@@ -4,6 +4,9 @@ Points and places are put on a grid in space. A point meets only the places of
 its own and the adjacent cells, so all places nearer than a cell is wide are
 seen. Points that have too few of them go on to wider cells. The first width
 follows from how many places there are.
+
+All joins are merge joins: staged tables are small as files and many times
+larger as rows, so Spark would often choose to gather one of them on the driver.
 """
 
 from __future__ import annotations
@@ -28,6 +31,19 @@ def _position() -> Column:
     return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
 
 
+def _around(width: float) -> Column:
+    """The cells around ``_at`` that the sphere passes through."""
+    cells = F.array(*(_cell(F.col("_at"), width, s) for s in product((-1, 0, 1), repeat=3)))
+    # A cell's corners are half its diagonal from its centre; the rest is for rounding.
+    reach = width * sqrt(3) / 2 + 1e-9
+
+    def crossed(cell: Column) -> Column:
+        centre = F.sqrt(reduce(lambda a, b: a + b, (F.pow((cell[f"c{i}"] + 0.5) * width, F.lit(2)) for i in range(3))))
+        return F.abs(centre - 1) <= reach
+
+    return F.explode(F.filter(cells, crossed))
+
+
 def _cell(position: Column, width: float, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
     return F.struct(*((F.floor(position[i] / width) + shift[i]).alias(f"c{i}") for i in range(3)))
 
@@ -53,16 +69,16 @@ def nearest_on_sphere(
     gap = reduce(lambda a, b: a + b, ((F.col("_at")[i] - F.col("_place_at")[i]) ** 2 for i in range(3)))
     own = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"place.{c}")) for c in apart), F.lit(bool(apart)))
     while True:
-        around = F.explode(F.array(*(_cell(F.col("_at"), width, s) for s in product((-1, 0, 1), repeat=3))))
-        met = left.withColumn("_cell", around).join(known.withColumn("_cell", _cell(F.col("_place_at"), width)), ["_cell", *on])
+        there = known.withColumn("_cell", _cell(F.col("_place_at"), width))
+        met = left.withColumn("_cell", _around(width)).join(there.hint("merge"), ["_cell", *on])
         near = met.where(~own).withColumn("_chord", F.round(F.sqrt(gap), DIGITS)).withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
         if width > _DIAMETER:
             found.append(near)
             break
-        near = stage(near.where(F.col("_chord") <= width), "nearest")
-        settled = near.where(F.col("rank") == k).select("_point")
-        found.append(near.join(settled, "_point", "left_semi"))
-        left = left.join(settled, "_point", "left_anti")
+        enough = F.max("rank").over(Window.partitionBy("_point")) == k
+        near = stage(near.where(F.col("_chord") <= width).withColumn("_enough", enough).where("_enough").drop("_enough"), "nearest")
+        found.append(near)
+        left = left.join(near.where("rank = 1").select("_point").hint("merge"), "_point", "left_anti")
         width *= WIDEN
     angle = 2 * F.asin(F.least(F.col("_chord") / 2, F.lit(1.0)))
     return reduce(DataFrame.unionByName, found).select(*points.columns, "place", angle.alias("distance"), "rank")

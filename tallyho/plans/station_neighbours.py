@@ -72,7 +72,7 @@ def neighbour_station_fill(lines: DataFrame, stations: DataFrame, k: int = FILL_
     hourly = stage(_means(lines, stations, hour, "hour"), "hourly-means")
     span = hourly.groupBy(*STATION, "lat", "lon").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
     every = span.select(*STATION, "lat", "lon", F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour"))
-    missing = every.join(hourly, [*STATION, "hour"], "left_anti")
+    missing = every.join(hourly.hint("merge"), [*STATION, "hour"], "left_anti")
     near = nearest_on_sphere(missing, hourly, STATION, k, on=("hour",))
     same_place = F.col("distance") == 0
     weight = F.when(~same_place, 1 / (F.col("distance") * F.col("distance")))

@@ -37,6 +37,15 @@ def test_nearest_places_everywhere_on_the_sphere(spark, k):
     assert found == expected
 
 
+def test_nearest_places_are_never_gathered_on_the_driver(spark, capsys):
+    """Points are copied to many cells, so even few of them as a file can fill the driver."""
+    points = spark.range(300).selectExpr("id", "id % 90 * 1.0 lat", "id * 1.0 - 150 lon")
+    nearest_on_sphere(points, points, ["id"], 2, apart=("id",)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_latest_readings_across_stretches_of_time(spark):
     rng = random.Random(9)
     start = dt.datetime(2020, 1, 1)
