@@ -24,13 +24,10 @@ MAX_ROUNDS = 200
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) in both directions without self loops. Repeats may remain;
+    """Edges (u, v) in both directions without self loops, from one pass over ``edges``. Repeats may remain;
     they change no minimum and the round's final ``distinct`` removes them."""
-    return (
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .where(F.col("u") != F.col("v"))
-    )
+    ways = F.array(F.struct(F.col("src").alias("u"), F.col("dst").alias("v")), F.struct(F.col("dst").alias("u"), F.col("src").alias("v")))
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(ways))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -46,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    nb = _both_ways(edges).where(F.col("v") < F.col("u"))
+    nb = edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     low = nb.groupBy("u").agg(F.min("v").alias("m"))
     moved = nb.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     own = low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
@@ -92,7 +89,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         return spark.read.parquet(path)
 
     plain = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    current = plain.select(_keyed("src"), _keyed("dst"))
+    # A round reads its edges several times, so the given ones are written first.
+    current = saved(plain.select(_keyed("src"), _keyed("dst")), 0)
     for i in range(1, max_rounds + 1):
         current = saved(_small_star(_large_star(current)), i)
         if _is_star_forest(current):

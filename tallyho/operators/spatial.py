@@ -3,6 +3,8 @@ cells so that no step pairs every point with every centre."""
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,76 @@ _FORWARD = [(dx, dy) for dx in range(0, 3) for dy in range(-2, 3) if dx > 0 or d
 _AROUND = [(dx, dy) for dx in range(-3, 4) for dy in range(-3, 4)]
 
 
+def _length(dx: Column, dy: Column) -> Column:
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _box_gap(a: tuple[Column, Column, Column, Column], b: tuple[Column, Column, Column, Column]) -> Column:
+    """Distance between two boxes (x0, x1, y0, y1); no two of their points are nearer, also as computed."""
+    zero = F.lit(0.0)
+    return _length(F.greatest(a[0] - b[1], b[0] - a[1], zero), F.greatest(a[2] - b[3], b[2] - a[3], zero))
+
+
+def _box(name: str) -> tuple[Column, Column, Column, Column]:
+    return tuple(F.col(f"{name}.{side}") for side in ("x0", "x1", "y0", "y1"))
+
+
+def neighbour_cells(points: DataFrame, link_ft: float) -> DataFrame:
+    """Pairs of neighbouring cells that are linked, or may be (ax, ay, bx, by, a, b, linked).
+
+    ``points`` has x, y and its cell gx, gy. Of each cell, the point farthest
+    toward the other cell is tried. If these two are not linked, the cells may
+    still be, unless the boxes around their points (``a`` and ``b``) are too far apart.
+    """
+    from tallyho.session import stage
+
+    def farthest(sign: int) -> Column:
+        return F.array(*[
+            F.max_by(F.struct("x", "y"), F.col("x") * (sign * dx // gcd(dx, dy)) + F.col("y") * (sign * dy // gcd(dx, dy))) for dx, dy in _FORWARD
+        ])
+
+    cells = stage(
+        points.groupBy("gx", "gy").agg(
+            F.struct(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")).alias("box"),
+            farthest(1).alias("ahead"), farthest(-1).alias("behind"),
+        ),
+        "cells",
+    )
+    ahead = F.array(*[
+        F.struct((F.col("gx") + dx).alias("bx"), (F.col("gy") + dy).alias("by"), F.col("ahead")[i].alias("p"), F.lit(i).alias("i"))
+        for i, (dx, dy) in enumerate(_FORWARD)
+    ])
+    first = cells.select(F.col("gx").alias("ax"), F.col("gy").alias("ay"), F.col("box").alias("a"), F.inline(ahead))
+    second = cells.select(F.col("gx").alias("bx"), F.col("gy").alias("by"), F.col("box").alias("b"), "behind")
+    q = F.col("behind")[F.col("i")]
+    return first.join(second.hint("merge"), ["bx", "by"]).select(
+        "ax", "ay", "bx", "by", "a", "b", (_length(F.col("p.x") - q["x"], F.col("p.y") - q["y"]) <= F.lit(float(link_ft))).alias("linked")
+    ).where(F.col("linked") | (_box_gap(_box("a"), _box("b")) <= F.lit(float(link_ft))))
+
+
+def _linked_cells(points: DataFrame, link_ft: float) -> DataFrame:
+    """All linked pairs of neighbouring cells (ax, ay, bx, by).
+
+    Points are compared only for the pairs that :func:`neighbour_cells` leaves
+    open, and of these only the points near enough to the other cell's box.
+    """
+    from tallyho.session import stage
+
+    pairs, key = stage(neighbour_cells(points, link_ft), "neighbour-cells"), ["ax", "ay", "bx", "by"]
+    open_pairs = pairs.where("not linked")
+
+    def facing(own: str, other: str) -> DataFrame:
+        x, y = F.col("x"), F.col("y")
+        located = points.select(F.col("gx").alias(f"{own}x"), F.col("gy").alias(f"{own}y"), "x", "y")
+        return open_pairs.join(located.hint("merge"), [f"{own}x", f"{own}y"]).where(
+            _box_gap((x, x, y, y), _box(other)) <= F.lit(float(link_ft))
+        ).select(*key, x.alias(f"{own}_x"), y.alias(f"{own}_y"))
+
+    gap = _length(F.col("a_x") - F.col("b_x"), F.col("a_y") - F.col("b_y"))
+    compared = facing("a", "b").join(facing("b", "a").hint("merge"), key).where(gap <= F.lit(float(link_ft)))
+    return pairs.where("linked").select(*key).unionByName(compared.select(*key).distinct())
+
+
 def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     """Single-linkage clusters: connected components of the points at most
     ``link_ft`` apart.
@@ -88,9 +160,10 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
     ``points`` has x and y in feet; repeated points count once. A grid cell of
     side ``link_ft / 2`` (slightly widened) holds only points linked to each
     other, so a cell is one node of the graph and no pairs within a cell are
-    ever formed. Each point meets the points of the 12 cells ahead of it in
-    the 5 x 5 block around it, giving the links between cells; the cells'
-    components come from :func:`tallyho.operators.components.connected_components`.
+    ever formed. Each cell meets the 12 cells ahead of it in the 5 x 5 block
+    around it. Nearly all crowded neighbours are linked by their outermost
+    points, so the work follows the number of cells and not the crowd in them;
+    points are compared only where that leaves it open. The cells' components come from :func:`tallyho.operators.components.connected_components`.
     Points over 2^30 cells from the origin are nodes themselves and look all
     around; points whose coordinates are not finite are linked to none. The distinct
     points with their cells are staged once, as every later step reads them.
@@ -118,22 +191,21 @@ def proximity_clusters(points: DataFrame, link_ft: float) -> DataFrame:
         "proximity_clusters",
     )
 
-    def cells(offsets: list[tuple[int, int]]) -> Column:
-        return F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy")) for dx, dy in offsets])
-
-    probes = gridded.select(
-        F.col("x").alias("px"), F.col("y").alias("py"), F.col("node").alias("src"),
-        F.inline(F.when(F.col("far"), cells(_AROUND)).otherwise(cells(_FORWARD))),
-    )
-    dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
-    links = (
+    around = F.array(*[F.struct((F.col("gx") + dx).alias("gx"), (F.col("gy") + dy).alias("gy")) for dx, dy in _AROUND])
+    probes = gridded.where("far").select(F.col("x").alias("px"), F.col("y").alias("py"), F.col("node").alias("src"), F.inline(around))
+    far_links = (
         probes.join(gridded, ["gx", "gy"])
-        .where(F.sqrt(dx * dx + dy * dy) <= F.lit(float(link_ft)))
+        .where(_length(F.col("px") - F.col("x"), F.col("py") - F.col("y")) <= F.lit(float(link_ft)))
         .select("src", F.col("node").alias("dst"))
-        .distinct()
     )
+
+    def cell_node(name: str) -> Column:
+        return F.struct(F.col(f"{name}x").alias("x"), F.col(f"{name}y").alias("y"), F.lit(False).alias("far"))
+
+    near_links = _linked_cells(gridded.where("not far"), link_ft).select(cell_node("a").alias("src"), cell_node("b").alias("dst"))
+    links = near_links.unionByName(far_links)
     labels = connected_components(links)
-    labelled = gridded.join(labels, "node", "left").select(
+    labelled = gridded.join(labels.hint("merge"), "node", "left").select(
         "x", "y", F.coalesce("component", "node").alias("component")
     )
     clusters = labelled.groupBy("component").agg(

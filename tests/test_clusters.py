@@ -4,7 +4,7 @@ import math
 import random
 
 from tallyho.operators.components import connected_components
-from tallyho.operators.spatial import proximity_clusters
+from tallyho.operators.spatial import neighbour_cells, proximity_clusters
 from tallyho.plans import incidents
 from tests.conftest import data_dir
 
@@ -68,6 +68,25 @@ def test_random_points_match_union_find(spark):
     assert run(spark, points, 90.0) == union_find_clusters(points, 90.0)
 
 
+def test_crowded_cells_are_linked_without_comparing_their_points(spark):
+    """Twenty thousand points in 36 cells would be over a hundred million pairs."""
+    rng = random.Random(5)
+    points = [(rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(20_000)]
+    cells = [(x, y, float(x // 50), float(y // 50)) for x, y in points]
+    pairs = neighbour_cells(spark.createDataFrame(cells, "x double, y double, gx double, gy double"), 100.0).collect()
+    assert len(pairs) == sum(abs(a - c) <= 2 and abs(b - d) <= 2 for a in range(6) for b in range(6) for c in range(6) for d in range(6) if (a, b) < (c, d))
+    assert all(p.linked for p in pairs)
+
+
+def test_crowds_that_just_miss_or_meet(spark):
+    """Outermost points too far apart, while others of the same cells are linked or not."""
+    crowd = [(i / 10, j * 2.0) for i in range(5) for j in range(10)]
+    apart = [(x + 101, y) for x, y in crowd]
+    meets = [(0.0, 1000.0), (3.0, 1049.0), (10.0, 1020.0), (110.0, 1020.0), (113.0, 1001.0), (112.0, 1048.0)]
+    points = crowd + apart + meets
+    assert run(spark, points, 100.0) == union_find_clusters(points, 100.0)
+
+
 def test_components_of_a_random_graph(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(300)]
