@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,7 +41,11 @@ BLOCK_IDS = 1 << 17
 # Words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_200_000
 
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# Runs of letters and of punctuation that are encoded as one text.
+JOINED_RUNS = 100
+
+# Latin or Cyrillic letters whose small forms are single letters too, then ASCII punctuation.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]*)([!-/:-@[-`{-~]*)")
 
 _U32, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _LEAST = np.uint64(1 << 31)
@@ -112,35 +117,74 @@ def decode_block(data: bytes, checkpoints: list[tuple[int, bytes]], count: int,
     return table.ids[out[start - begin :]]
 
 
-_TOKENIZERS: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+class WordIds:
+    """The ids of words, which a Python worker remembers.
 
+    The tokenizer must never join text across white space, nor letters with punctuation.
+    """
 
-def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
+    def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.known: dict[str, bytes] = {}
+        # Ids that end a run of letters or punctuation. Without them, or with special tokens that are
+        # such runs themselves, words are encoded one by one.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.joins = bool(self.last.any()) and not any(PLAIN_WORD.fullmatch(token.content) for token in added)
+        self.lowers = self._encode(["A"]) == self._encode(["a"])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_runs(self, runs: list[str]) -> None:
+        """Encodes runs of letters and of punctuation, many in one text."""
+        for i in range(0, len(runs), JOINED_RUNS):
+            part = runs[i : i + JOINED_RUNS]
+            ids = np.array(self._encode([" ".join(part)])[0], "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            self.known.update(zip(part, [data[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of every word as little-endian 32-bit integers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        known = self.known
+        out = [known.get(w) for w in words]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        # Most new words are a known run of letters with other capitals or punctuation.
+        found = [PLAIN_WORD.fullmatch(words[i]) if self.joins else None for i in new]
+        halves = [m and (m[1].lower() if self.lowers else m[1], m[2]) for m in found]
+        self._learn_runs(list({run for pair in halves if pair for run in pair if run and run not in known}))
+        known[""] = b""
+        other = [words[i] for i, pair in zip(new, halves, strict=True) if not pair]
+        known.update(zip(other, [np.array(ids, "<u4").tobytes() for ids in self._encode(other)], strict=True))
+        for i, pair in zip(new, halves, strict=True):
+            if pair:
+                known[words[i]] = known[pair[0]] + known[pair[1]]
+            out[i] = known[words[i]]
+        return out
+
+
+_WORD_IDS: dict[str, WordIds] = {}
+
+
+def token_ids(texts: list[bytes], tokenizer_path: str) -> list[bytes]:
     """Ids of every text as little-endian 32-bit integers, with no special tokens added.
 
     A special token that a text spells out gets its own id, as the tokenizer does by default.
-    The tokenizer must never join text across white space. Words met before are
-    looked up; all new words of the texts are encoded in one go.
+    Each different word is looked up once, and encoded if the worker has not met it.
     """
-    if tokenizer_path not in _TOKENIZERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _TOKENIZERS[tokenizer_path] = Tokenizer.from_file(tokenizer_path), {}
-    tokenizer, known = _TOKENIZERS[tokenizer_path]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    # split() also parts text at these control characters, which are no white space to a tokenizer.
-    whole = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if SEPARATORS.search(t)}
-    split = [[] if i in whole else t.split() for i, t in enumerate(texts)]
-    new = list(set().union(*split) - known.keys())
-    for i in range(0, len(new), 10_000):
-        part = new[i : i + 10_000]
-        found = tokenizer.encode(" ".join(part), add_special_tokens=False)
-        ends = np.cumsum([len(w) + 1 for w in part])
-        cuts = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), ends).tolist()
-        ids = np.array(found.ids, "<u4").tobytes()
-        for word, a, b in zip(part, [0, *cuts], cuts, strict=False):
-            known[word] = ids[4 * a : 4 * b]
-    return [np.array(whole[i], "<u4").tobytes() if i in whole else b"".join([known[w] for w in words]) for i, words in enumerate(split)]
+    if tokenizer_path not in _WORD_IDS:
+        _WORD_IDS[tokenizer_path] = WordIds(tokenizer_path)
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    coded = words.values.dictionary_encode()
+    ids = _WORD_IDS[tokenizer_path].of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    placed = pa.array(ids, pa.large_binary()).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, placed), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
@@ -148,7 +192,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
     end = np.array([end_id], "<u4").tobytes()
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
-        found = token_ids([t.decode() for t in texts], tokenizer_path)
+        found = token_ids(texts, tokenizer_path)
         return [pa.array([narrow(x + end) for x in found], pa.binary())]
 
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")

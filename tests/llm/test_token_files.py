@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -28,6 +29,23 @@ def test_blocks_round_trip_from_any_checkpoint(n):
         assert 4 * len(words) < 1.02 * entropy + 8 * token_files.LANES
 
 
+def test_known_words_are_not_encoded_again_with_other_capitals_or_punctuation(monkeypatch):
+    words = token_files.WordIds(TOKENIZER)
+    word, été, comma, end = words.of(["word", "été", ",", ".)"])
+    monkeypatch.setattr(words, "_encode", lambda texts: [] if not texts else pytest.fail(f"encoded again: {texts}"))
+    assert words.of(["Word,", "WORD.)", "Été", "word", ""]) == [word + comma, word + end, été, word, b""]
+
+
+def test_odd_words_equal_the_tokenizer():
+    tokenizer, rng = Tokenizer.from_file(TOKENIZER), random.Random(4)
+    letters = [chr(c) for c in [*range(65, 91), *range(97, 123), *range(0xC0, 0x100), *range(0x400, 0x460)]]
+    signs = [*string.punctuation, *"0123456789''sStTrReÉªµİΣς中😀ﬁẞ", "\u0331", "\u0308", "\x0b", "\x1c", "\x85", "\xa0"]
+    texts = [a + b for a in letters for b in ("", ",", "'", "<|", a)]
+    texts += ["".join(rng.choices(letters + 2 * signs, k=rng.randrange(1, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, token_files.token_ids([t.encode() for t in texts], TOKENIZER), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_query_equals_the_tokenizer(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 2000)
     rng = random.Random(1)
