incident_weather_job: copy stations, not incidents, to neighbouring cells

Symptom: finding the nearest station spilled to disk when many incidents lay in one town.
Evidence: each place of an incident was copied to 18 grid cells, and whole copies were sorted for the join and again to rank the stations; on 2.3 million incident lines that stage spilled 3052 MB.
Fix: where points far outnumber places, places are copied instead, only to cells with points, and crowded cells are dealt to many tasks; places too far away and unused columns are dropped before ranking.
Effect: at 1 GB of input CPU 864 -> 842 s, shuffle 4.50 -> 1.50 GB, spill 1.04 -> 0.00 GB, read 1.20 -> 1.07 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 3188 -> 378 MB; at 6 GB of input CPU 3366 -> 2373 s, shuffle 26.45 -> 8.53 GB, spill 2.19 -> 0.08 GB, read 7.28 -> 6.48 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 1275 -> 1040 MB; with hot keys, at 1 GB of input CPU 1025 -> 828 s, shuffle 4.50 -> 1.50 GB, spill 1.06 -> 0.00 GB, read 1.20 -> 1.07 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 3188 -> 378 MB.

@@ -2,7 +2,9 @@
 
 Points and places are put on a grid in space. A point meets only the places of
 its own and the adjacent cells, so all places nearer than a cell is wide are
-seen. Points that have too few of them go on to wider cells. The first width
+seen. For that, points are copied to the cells around them. Where they far
+outnumber the places, the places are copied instead, and only to cells with
+points. Points that have too few places go on to wider cells. The first width
 follows from how many places there are.
 
 All joins are merge joins: staged tables are small as files and many times
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import product
-from math import pi, sqrt
+from math import ceil, pi, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 from tallyho.session import stage
 
 WIDEN = 4
+# About as many cells around a position are crossed by the sphere.
+AROUND = 18
+# The points of a crowded cell are dealt out in slices of this many points at most, so that no task holds them all.
+SLICE_POINTS = 100_000
 # Distances equal in these decimals (some thousandths of a millimetre on Earth) are ties, whatever the rounding of sines.
 DIGITS = 12
 _DIAMETER = 2.0
@@ -31,9 +37,9 @@ def _position() -> Column:
     return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
 
 
-def _around(width: float) -> Column:
-    """The cells around ``_at`` that the sphere passes through."""
-    cells = F.array(*(_cell(F.col("_at"), width, s) for s in product((-1, 0, 1), repeat=3)))
+def _around(position: Column, width: float) -> Column:
+    """The cells around a position that the sphere passes through."""
+    cells = F.array(*(_cell(position, width, s) for s in product((-1, 0, 1), repeat=3)))
     # A cell's corners are half its diagonal from its centre; the rest is for rounding.
     reach = width * sqrt(3) / 2 + 1e-9
 
@@ -48,6 +54,18 @@ def _cell(position: Column, width: float, shift: tuple[int, int, int] = (0, 0, 0
     return F.struct(*((F.floor(position[i] / width) + shift[i]).alias(f"c{i}") for i in range(3)))
 
 
+def _meet(points: DataFrame, places: DataFrame, width: float, on: tuple[str, ...], n_points: int, n_places: int) -> DataFrame:
+    """Each point with the places of its own and the adjacent cells."""
+    at, place_at = F.col("_at"), F.col("_place_at")
+    if n_points <= AROUND * n_places:
+        there = places.withColumn("_cell", _cell(place_at, width))
+        return points.withColumn("_cell", _around(at, width)).join(there.hint("merge"), ["_cell", *on])
+    dealt = points.withColumns({"_cell": _cell(at, width), "_slice": F.col("_point") % ceil(n_points / SLICE_POINTS)})
+    taken = dealt.select("_cell", "_slice", *on).distinct()
+    there = places.withColumn("_cell", _around(place_at, width)).join(taken.hint("merge"), ["_cell", *on])
+    return dealt.join(there.hint("merge"), ["_cell", "_slice", *on])
+
+
 def nearest_on_sphere(
     points: DataFrame, places: DataFrame, order: list[str], k: int = 1, on: tuple[str, ...] = (), apart: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -63,22 +81,24 @@ def nearest_on_sphere(
     left = stage(points.where(located).withColumns({"_point": F.monotonically_increasing_id(), "_at": _position()}), "points")
     known = places.where(located)
     known = stage(known.select(F.struct(*known.columns).alias("place"), _position().alias("_place_at"), *on), "places")
-    n = known.select("place.lat", "place.lon").distinct().count()
+    n, n_known = known.select("place.lat", "place.lon").distinct().count(), known.count()
     width, found = sqrt(4 * pi * k / max(n, 1)), []
     by_distance = Window.partitionBy("_point").orderBy("_chord", *(f"place.{c}" for c in order))
     gap = reduce(lambda a, b: a + b, ((F.col("_at")[i] - F.col("_place_at")[i]) ** 2 for i in range(3)))
     own = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"place.{c}")) for c in apart), F.lit(bool(apart)))
     while True:
-        there = known.withColumn("_cell", _cell(F.col("_place_at"), width))
-        met = left.withColumn("_cell", _around(width)).join(there.hint("merge"), ["_cell", *on])
-        near = met.where(~own).withColumn("_chord", F.round(F.sqrt(gap), DIGITS)).withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
+        met = _meet(left, known, width, on, left.count(), n_known).where(~own)
+        near = met.select("_point", *points.columns, "place", F.round(F.sqrt(gap), DIGITS).alias("_chord"))
+        if width <= _DIAMETER:
+            near = near.where(F.col("_chord") <= width)
+        near = near.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
         if width > _DIAMETER:
             found.append(near)
             break
         enough = F.max("rank").over(Window.partitionBy("_point")) == k
-        near = stage(near.where(F.col("_chord") <= width).withColumn("_enough", enough).where("_enough").drop("_enough"), "nearest")
+        near = stage(near.withColumn("_enough", enough).where("_enough").drop("_enough"), "nearest")
         found.append(near)
-        left = left.join(near.where("rank = 1").select("_point").hint("merge"), "_point", "left_anti")
+        left = stage(left.join(near.where("rank = 1").select("_point").hint("merge"), "_point", "left_anti"), "points")
         width *= WIDEN
     angle = 2 * F.asin(F.least(F.col("_chord") / 2, F.lit(1.0)))
     return reduce(DataFrame.unionByName, found).select(*points.columns, "place", angle.alias("distance"), "rank")

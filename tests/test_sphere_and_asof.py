@@ -6,6 +6,7 @@ from math import asin, cos, radians, sin, sqrt
 
 import pytest
 
+from tallyho.operators import sphere
 from tallyho.operators.asof import latest_reading
 from tallyho.operators.sphere import nearest_on_sphere
 
@@ -46,6 +47,32 @@ def test_nearest_places_are_never_gathered_on_the_driver(spark, capsys):
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_crowded_points_are_not_copied_to_cells(spark, monkeypatch, k):
+    """Many points in one town, repeated ones and some far away, with few places."""
+    rng = random.Random(k)
+    places = [(i, rng.uniform(-80, 80), rng.uniform(-180, 180), "ab"[i % 2]) for i in range(12)] + [(20 + i, 40.4 + i / 100, -80.0, "a") for i in range(4)]
+    points = [(100 + i, 40.4 + rng.random() / 10, -80 + rng.random() / 10, "ab"[i % 2]) for i in range(400)]
+    points += [*points[:5], (7, -75.0, 10.0, "a"), (8, 90.0, 0.0, "b"), (9, 0.0, 180.0, "c"), (10, None, 1.0, "a")]
+    plans, stage = [], sphere.stage
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(sphere, "stage", watched)
+    monkeypatch.setattr(sphere, "SLICE_POINTS", 50, raising=False)
+    schema = "id long, lat double, lon double, kind string"
+    got = nearest_on_sphere(spark.createDataFrame(points, schema), spark.createDataFrame(places, schema), ["id"], k, on=("kind",)).select("id", "rank", "place.id").collect()
+    expected = []
+    for i, lat, lon, kind in points[:-1]:
+        near = sorted((round(angle((lat, lon), q[1:3]), 12), q[0]) for q in places if q[3] == kind)[:k]
+        expected += [(i, rank, place) for rank, (_, place) in enumerate(near, 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+    first = next(p for p in plans if "Generate" in p)
+    assert not any("Generate" in row and "_point#" in row for row in first.splitlines())
+
+
 def test_latest_readings_across_stretches_of_time(spark):
     rng = random.Random(9)
     start = dt.datetime(2020, 1, 1)
