streaming_temperature_gap_fill: find neighbouring hours by window, not by copies

Symptom: each batch shuffled about six times as much as it read.
Evidence: every changed hour was copied 13 times to meet the measured hours around it, then grouped again; gaps between two changed hours were written twice.
Fix: a station's hours are dealt out once, in stretches of 30 days, and each hour is set beside the next one; an hour near a stretch's start is also given to the stretch before. Each filled hour is written once a batch.
Effect: at 1 GB of input CPU 797 -> 624 s, shuffle 1.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 102 MB; at 6 GB of input CPU 2032 -> 1222 s, shuffle 7.18 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.54 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 239 -> 134 MB; with hot keys, at 1 GB of input CPU 795 -> 623 s, shuffle 1.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 102 MB.

@@ -2,7 +2,7 @@
 
 A clock hour with valid readings is measured; its temperature is their mean.
 Hours between measured ones at most ``span_hours`` apart are interpolated.
-A micro-batch changes some measured hours. Those are stored, joined with the
+A micro-batch changes some measured hours. Those are stored, set beside the
 measured hours around them, and only the gaps they border are filled again.
 No reading is ever too late.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,9 @@ from tallyho.sources.tables import table_path
 from tallyho.streaming.core import StreamPaths, read_changelog, read_stream, run, start
 
 DEFAULT_SPAN_HOURS = 6
+# A station's hours are dealt out in stretches of this length.
+STRETCH_HOURS = 30 * 24
+_NO_HOURS = "array<struct<h:bigint,c:double,filled:boolean>>"
 
 
 def _between(left: Column, right: Column) -> Column:
@@ -29,26 +32,26 @@ def _between(left: Column, right: Column) -> Column:
     hours = F.filter(F.sequence(left["h"], right["h"]), lambda h: (h > left["h"]) & (h < right["h"]))
     slope = (right["c"] - left["c"]) / (right["h"] - left["h"])
     filled = F.transform(hours, lambda h: F.struct(h.alias("h"), (left["c"] + slope * (h - left["h"])).alias("c"), F.lit(True).alias("filled")))
-    return F.coalesce(filled, F.array().cast("array<struct<h:bigint,c:double,filled:boolean>>"))
+    return F.coalesce(filled, F.array().cast(_NO_HOURS))
 
 
-def refill(changed: DataFrame, measured: DataFrame, span_hours: int) -> DataFrame:
-    """The changed hours of a series and the filled ones next to them (usaf, wban, h, c, filled).
+def refill(measured: DataFrame, epoch_id: int, span_hours: int) -> DataFrame:
+    """The hours that an epoch measured and the filled ones next to them (usaf, wban, h, c, filled), each once.
 
-    Both inputs have usaf, wban, h (hours since 1970) and c; ``measured`` holds
-    all hours within ``span_hours`` of a changed one.
+    ``measured`` has usaf, wban, h (hours since 1970), c and epoch, with all
+    hours within ``span_hours`` of a changed one. The latest epoch of an hour counts.
     """
-    around = changed.select(
-        "usaf", "wban", F.struct("h", "c").alias("own"), F.explode(F.sequence(F.col("h") - span_hours, F.col("h") + span_hours)).alias("h")
-    )
-    near = F.struct("h", "c")
-    sides = around.join(measured, ["usaf", "wban", "h"]).groupBy("usaf", "wban", "own").agg(
-        F.max(F.when(F.col("h") < F.col("own.h"), near)).alias("before"), F.min(F.when(F.col("h") > F.col("own.h"), near)).alias("after")
-    )
-    own = F.array(F.struct(F.col("own.h").alias("h"), F.col("own.c").alias("c"), F.lit(False).alias("filled")))
-    return sides.select("usaf", "wban", F.inline(F.concat(
-        own, _between(F.col("before"), F.col("own")), _between(F.col("own"), F.col("after"))
-    )))
+    station, h = ["usaf", "wban"], F.col("h")
+    # An hour also goes to the stretch before if it can end a gap that begins there.
+    stretches = F.sequence(F.floor((h - span_hours) / STRETCH_HOURS), F.floor(h / STRETCH_HOURS))
+    # Dealt out once, for both the grouping by hour and the window.
+    dealt = measured.withColumn("stretch", F.explode(stretches)).repartition(*station, "stretch")
+    hours = dealt.groupBy(*station, "stretch", "h").agg(F.max_by("c", "epoch").alias("c"), (F.max("epoch") == epoch_id).alias("changed"))
+    following = F.lead(F.struct("h", "c", "changed")).over(Window.partitionBy(*station, "stretch").orderBy("h"))
+    sides = hours.withColumn("next", following).where(F.floor(h / STRETCH_HOURS) == F.col("stretch"))
+    to_fill = (F.col("changed") | F.col("next.changed")) & (F.col("next.h") - h <= span_hours)
+    own = F.when(F.col("changed"), F.array(F.struct("h", "c", F.lit(False).alias("filled")))).otherwise(F.array().cast(_NO_HOURS))
+    return sides.select(*station, F.inline(F.concat(own, _between(F.struct("h", "c"), F.when(to_fill, F.col("next"))))))
 
 
 def _series_writer(paths: StreamPaths, span_hours: int) -> Callable[[DataFrame, int], None]:
@@ -65,11 +68,8 @@ def _series_writer(paths: StreamPaths, span_hours: int) -> Callable[[DataFrame,
         first, last = changed.agg(F.min("h"), F.max("h")).first()
         if first is None:
             return
-        measured = (
-            spark.read.parquet(log).where(F.col("h").between(first - span_hours, last + span_hours))
-            .groupBy("usaf", "wban", "h").agg(F.max_by("c", "epoch").alias("c"))
-        )
-        refill(changed, measured, span_hours).write.mode("overwrite").parquet(f"{paths.output()}/{epoch}")
+        measured = spark.read.parquet(log).where(F.col("h").between(first - span_hours, last + span_hours))
+        refill(measured, epoch_id, span_hours).write.mode("overwrite").parquet(f"{paths.output()}/{epoch}")
 
     return write
 

@@ -8,6 +8,7 @@ from tallyho.sinks.versioned import VersionedTable, time_windows
 from tallyho.streaming import gap_fill, jobs
 from tests.conftest import data_dir
 from tests.helpers import duck, norm_rows, rows
+from tests.test_gap_fill import record
 
 
 def arrivals(spark, table, out_dir, column, n):
@@ -128,3 +129,22 @@ def test_gap_filled_series_follows_late_readings(spark, scratch):
             q.awaitTermination()
     expected = duck(data_dir("sf0.001")).execute(gap_fill.GAP_FILL_SQL).fetchall()
     assert norm_rows(rows(gap_fill.gap_fill_result(spark, root))) == norm_rows(expected)
+
+
+def test_gaps_are_filled_once_for_each_batch(spark, scratch):
+    """Two made-up stations, with a gap over the end of a stretch, one too long, and a late reading in the middle."""
+    batches = [
+        [("000001", "201904132100", "+0000"), ("000001", "201904140300", "+0060"), ("000001", "201904141000", "+0010"), ("000002", "201904132300", "+0500")],
+        [("000001", "201904140030", "+0090"), ("000001", "201904132100", "+0000"), ("000002", "201904140100", "+0300")],
+    ]
+    root, written = scratch + "/state", []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(record(*r),) for r in batch], "line string").coalesce(1).write.parquet(f"{scratch}/src/{i}")
+        for q in gap_fill.start_gap_fill(spark, scratch + "/src", root):
+            q.awaitTermination()
+        written.append(spark.read.parquet(f"{root}/result/epoch={i:012d}").selectExpr("usaf", "h - 432000 h", "round(c, 6) c", "filled"))
+    first = [("000001", h, h + 3.0, h not in (-3, 3)) for h in range(-3, 4)]
+    assert sorted(rows(written[0])) == [*first, ("000001", 10, 1.0, False), ("000002", -1, 50.0, False)]
+    late = [("000001", h, c, h != 0) for h, c in ((-2, 3.0), (-1, 6.0), (0, 9.0), (1, 8.0), (2, 7.0))]
+    assert sorted(rows(written[1])) == [*late, ("000002", 0, 40.0, True), ("000002", 1, 30.0, False)]
+    assert gap_fill.gap_fill_result(spark, root).count() == 11
