streaming_line_search: pass over substrings that cannot start a search term

Symptom: matching lines against 48 search terms took far more CPU than reading them.
Evidence: each line was cut into all its substrings of one to four characters, 136 million over 415 thousand lines; cutting and telling them apart took most of the time, and few of them began a term.
Fix: the scan now keeps only substrings whose characters occur in the same position at the start of some term. The join and the final comparison are as before.
Effect: at 1 GB of input CPU 758 -> 241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3677 -> 922 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 217 -> 79 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 698 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 59 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,27 +5,48 @@ cut into its distinct substrings of the anchors' lengths, those are joined with
 the anchors, and ``contains`` confirms the matches. That takes at most five
 cuts of a string, however many needles and needle lengths there are. The anchor
 of an empty needle is the empty string, which every string has.
+
+Most substrings of a text are no anchor. Those with a character that no anchor
+has in that position are passed over while the text is scanned.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR_CHARS = 4
+# Characters from this one on are not told apart while scanning; long lists of them would be slow to match.
+BEYOND_LATIN = 0x100
 
 
-def _substrings(text: Column, m: int) -> Column:
-    """Substrings of ``text`` with ``m`` code points (one empty string for m = 0).
+def _substrings(text: Column, allowed: list[set[int]]) -> Column:
+    """Substrings of ``text`` with an allowed character in each position (one empty string for no positions).
 
     One regular-expression pass: each match consumes one code point and a
-    look-ahead captures the ``m`` code points starting there, so the cost is
+    look-ahead captures the code points starting there, so the cost is
     linear in the text. (Positional ``substring`` on UTF-8 text rescans from the
     start and would make long lines quadratic.)
     """
-    if m == 0:
+    if not allowed:
         return F.array(F.lit(""))
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{m}}}))."), 1)
+    codes = ("".join(f"\\x{{{c:x}}}" if c < BEYOND_LATIN else f"\\x{{{c:x}}}-\\x{{10ffff}}" for c in sorted(position)) for position in allowed)
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({''.join(f'[{c}]' for c in codes)}))."), 1)
+
+
+def _anchor_characters(anchors: DataFrame) -> dict[int, list[set[int]]]:
+    """For each length of ``_anchor``, the codes of the characters that occur in each of its positions."""
+    found = defaultdict(lambda: defaultdict(set))
+    characters = F.posexplode_outer(F.regexp_extract_all("_anchor", F.lit("(?s)(.)"), 1)).alias("place", "character")
+    code = F.least(F.ascii("character"), F.lit(BEYOND_LATIN))
+    for length, place, c in anchors.select(F.length("_anchor").alias("n"), characters).select("n", "place", code).distinct().collect():
+        if length:
+            found[length][place].add(c)
+        else:
+            found[0] = {}
+    return {n: [found[n][i] for i in sorted(found[n])] for n in sorted(found)}
 
 
 def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str = "needle") -> DataFrame:
@@ -33,12 +54,11 @@ def match_needles(texts: DataFrame, text_col: str, needles: DataFrame, needle_co
     in ``text_col`` as a literal substring; null needles and texts never match.
 
     Each (text row, needle row) pair appears once however often the needle
-    occurs. The anchors' lengths, five values at most, are collected on the
-    driver so that no string is cut in vain.
+    occurs. The characters in each position of the anchors are collected on the
+    driver, some 2,600 values at most, so that few strings are cut in vain.
     """
     anchored = needles.where(F.col(needle_col).isNotNull()).withColumn("_anchor", F.substring(needle_col, 1, ANCHOR_CHARS))
-    lengths = sorted(r[0] for r in anchored.select(F.length("_anchor")).distinct().collect()) or [0]
     text = F.col(text_col)
-    cuts = F.array_distinct(F.concat(*[_substrings(text, m) for m in lengths]))
+    cuts = F.array_distinct(F.concat(*[_substrings(text, allowed) for allowed in (_anchor_characters(anchored) or {0: []}).values()]))
     cut = texts.where(text.isNotNull()).select("*", F.explode(cuts).alias("_anchor"))
     return cut.join(anchored, "_anchor").where(text.contains(F.col(needle_col))).drop("_anchor")
